@@ -23,7 +23,7 @@ WHITESPACE_TOKEN_PATTERN = r"[^\t-\r\x1c-\x1f\x85\p{Z}]+"
 WORD_TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
 # Leading or trailing white space, Unicode spaces included.
-EDGE_SPACE_PATTERN = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+EDGE_SPACE_PATTERN = r"^[\t-\r\x1c-\x1f\x85\p{Z}]+|[\t-\r\x1c-\x1f\x85\p{Z}]+$"
 
 # Text values that stand for a missing cell: the spelling pandas writes for
 # NaN, bare or with its JSON quote marks kept.
