@@ -35,7 +35,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ALPHA = 1e-4
 # Weights are bounded by the hash width; above this, join by shuffle.
 MAX_BROADCAST_WEIGHTS = 1 << 21
-ROWS_PER_SHARD = 50_000
+ROWS_PER_SHARD = 5_000
 
 SHARD_SCHEMA = "kind string, feature bigint, value double, n bigint"
 

@@ -21,7 +21,7 @@ from streamlearn.operators.model_store import (
     weight_rows,
 )
 from streamlearn.plans.inputs import labelled_messages, message_features
-from streamlearn.session import new_work_path
+from streamlearn.session import materialize, new_work_path
 from streamlearn.sources.tables import read_table
 
 # Which message field each linear model reads.
@@ -48,10 +48,14 @@ def repeat_epochs(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     )
 
 
-def _field_data(spark: SparkSession, data_dir: str, field: str):
-    messages, feats = message_features(spark, data_dir, fields=(field,))
+def _field_data(spark: SparkSession, data_dir: str, field: str, feats: DataFrame | None = None):
+    """(documents with y, features of one field); ``feats`` may hold several fields."""
+    if feats is None:
+        messages, feats = message_features(spark, data_dir, fields=(field,))
+    else:
+        messages = labelled_messages(spark, data_dir)
     docs = messages.select("msg_id", "split", "line_no", "label", label_sign("label").alias("y"))
-    return docs, feats.select("msg_id", "split", "feature", "value")
+    return docs, feats.where(F.col("field") == field).select("msg_id", "split", "feature", "value")
 
 
 def _minibatch(spark: SparkSession, data_dir: str, rule: str, epochs: int = 5) -> DataFrame:
@@ -126,12 +130,12 @@ def _holdout(spark: SparkSession, data_dir: str, rule: str, epochs: int) -> Data
 
 def perceptron_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test accuracy of a mix-trained perceptron against the majority class."""
-    return _holdout(spark, data_dir, "perceptron", epochs=5)
+    return _holdout(spark, data_dir, "perceptron", epochs=3)
 
 
 def sgd_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test accuracy of a mix-trained hinge-loss SVM against the majority class."""
-    return _holdout(spark, data_dir, "sgd", epochs=5)
+    return _holdout(spark, data_dir, "sgd", epochs=1)
 
 
 def latest_committed_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,9 +177,9 @@ def stored_model(spark: SparkSession, data_dir: str, model: str) -> tuple[DataFr
     return rows.where(F.col("feature").isNotNull()).select("feature", "weight"), float(bias or 0.0)
 
 
-def _predict_stored(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+def _predict_stored(spark: SparkSession, data_dir: str, model: str, feats: DataFrame | None = None) -> DataFrame:
     weights, b = stored_model(spark, data_dir, model)
-    docs, feats = _field_data(spark, data_dir, MODEL_FIELDS[model])
+    docs, feats = _field_data(spark, data_dir, MODEL_FIELDS[model], feats)
     scored = linear.scores(weights, b, feats, docs.select("msg_id", "split", "label"), "msg_id")
     return linear.predict_sign(scored).select("msg_id", "split", "label", "score", "prediction")
 
@@ -192,14 +196,16 @@ def sgd_predict_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """(model, msg_id, label, prediction) of the three classifiers on test rows."""
-    messages, feats = message_features(spark, data_dir, fields=("body",))
+    # Subject and body features are built once and shared by the three models.
+    messages, feats = message_features(spark, data_dir, fields=("subject", "body"))
+    body = feats.where(F.col("field") == "body")
     train = messages.where(F.col("split") == "train")
-    model = nb.fit(feats.where(F.col("split") == "train"), train)
+    model = materialize(nb.fit(body.where(F.col("split") == "train"), train), new_work_path(spark, "naive-bayes-model"))
     test = messages.where(F.col("split") == "test").select("msg_id", "label")
-    gaussian = nb.predict(model, feats.where(F.col("split") == "test"), test, "msg_id", list(CLASSES))
+    gaussian = nb.predict(model, body.where(F.col("split") == "test"), test, "msg_id", list(CLASSES))
     parts = [gaussian.select(F.lit("gaussian").alias("model"), "msg_id", "label", "prediction")]
     for name in ("perceptron", "sgd"):
-        pred = _predict_stored(spark, data_dir, name).where(F.col("split") == "test")
+        pred = _predict_stored(spark, data_dir, name, feats).where(F.col("split") == "test")
         parts.append(pred.select(F.lit(name).alias("model"), "msg_id", "label", "prediction"))
     out = parts[0]
     for p in parts[1:]:

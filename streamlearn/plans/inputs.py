@@ -9,6 +9,7 @@ from streamlearn.functions.text import clean_analyzer, drop_words, word_tokens
 from streamlearn.operators.features import hash_features, term_counts
 from streamlearn.sources.messages import clean_labelled_messages
 from streamlearn.sources.stop_words import stop_word_list
+from streamlearn.session import materialize, new_work_path
 from streamlearn.sources.tables import read_table
 
 
@@ -35,7 +36,12 @@ def message_features(
     hash_name: str = "md5",
     carry: tuple[str, ...] = ("split", "label"),
 ) -> tuple[DataFrame, DataFrame]:
-    """(messages, hashed features) for the chosen fields of every message."""
+    """(messages, hashed features) for the chosen fields of every message.
+
+    The feature table is written once to the work folder and read back: model
+    fitting, the variance floor, the broadcast size check and scoring all
+    reuse it, and tokenizing the corpus once is the expensive part.
+    """
     stop = english_stop_words(spark, data_dir)
     messages = labelled_messages(spark, data_dir)
     tokens = clean_token_columns(messages, stop)
@@ -46,7 +52,7 @@ def message_features(
         hash_name=hash_name,
         carry=carry,
     )
-    return messages, feats
+    return messages, materialize(feats, new_work_path(spark, "features"))
 
 
 def tfidf_terms(messages: DataFrame, stop_words: list[str]) -> F.Column:

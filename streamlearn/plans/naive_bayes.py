@@ -11,7 +11,7 @@ from streamlearn.operators.batching import assign_batch_numbers
 from streamlearn.operators.metrics import evaluation_report
 from streamlearn.operators.model_store import VersionedStore
 from streamlearn.plans.inputs import message_features
-from streamlearn.session import new_work_path
+from streamlearn.session import materialize, new_work_path
 
 BATCH_SIZE = 100
 
@@ -31,7 +31,10 @@ def naive_bayes_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def naive_bayes_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """spam/ham prediction for every test message."""
     messages, feats = _body_features(spark, data_dir)
-    model = nb.fit(feats.where(F.col("split") == "train"), messages.where(F.col("split") == "train"))
+    model = materialize(
+        nb.fit(feats.where(F.col("split") == "train"), messages.where(F.col("split") == "train")),
+        new_work_path(spark, "naive-bayes-model"),
+    )
     test = messages.where(F.col("split") == "test").select("msg_id", "label")
     test_feats = feats.where(F.col("split") == "test")
     return nb.predict(model, test_feats, test, "msg_id", list(CLASSES)).select(
