@@ -18,7 +18,12 @@ from streamlearn.functions.hashing import N_FEATURES, bucket_of, sign_of, token_
 
 
 def by_document(docs: DataFrame, id_col: str) -> DataFrame:
-    """Hash-partition documents by id so per-document work stays local."""
+    """Hash-partition documents by id so per-document work stays local.
+
+    Call this on the raw documents, before adding token columns: expressions
+    added after the exchange are evaluated in the (many) shuffle partitions,
+    not in the scan tasks.
+    """
     return docs.repartition(id_col)
 
 
@@ -38,14 +43,17 @@ def hash_features(
     n_features: int = N_FEATURES,
     hash_name: str = "md5",
     carry: Sequence[str] = (),
+    partitioned: bool = False,
 ) -> DataFrame:
     """Signed hashed term frequencies, unit length per (document, field).
 
     ``fields`` maps a field name to a token-array column of ``docs``. A token
     with signed hash h adds sign(h) to bucket |h| mod ``n_features``; zero sums
-    are dropped. Columns: id, carry..., field, feature, value.
+    are dropped. ``partitioned`` says ``docs`` is already hash-partitioned by
+    id (see ``by_document``). Columns: id, carry..., field, feature, value.
     """
-    docs = by_document(docs, id_col)
+    if not partitioned:
+        docs = by_document(docs, id_col)
     per_field = F.explode(
         F.array(
             *[
@@ -74,9 +82,12 @@ def hash_features(
     return out.select(id_col, *carry, "field", "feature", F.col("_tf").alias("value"))
 
 
-def term_counts(docs: DataFrame, id_col: str, terms: Column, carry: Sequence[str] = ()) -> DataFrame:
+def term_counts(
+    docs: DataFrame, id_col: str, terms: Column, carry: Sequence[str] = (), partitioned: bool = False
+) -> DataFrame:
     """Occurrences of each term per document. Columns: id, carry..., term, count."""
-    docs = by_document(docs, id_col)
+    if not partitioned:
+        docs = by_document(docs, id_col)
     exploded = docs.select(id_col, *carry, F.explode(terms).alias("term"))
     return exploded.groupBy(id_col, *carry, "term").agg(F.count(F.lit(1)).alias("count"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlearn.functions.text import clean_analyzer, drop_words, word_tokens
-from streamlearn.operators.features import hash_features, term_counts
+from streamlearn.operators.features import by_document, hash_features, term_counts
 from streamlearn.sources.messages import clean_labelled_messages
 from streamlearn.sources.stop_words import stop_word_list
 from streamlearn.session import materialize, new_work_path
@@ -44,13 +44,14 @@ def message_features(
     """
     stop = english_stop_words(spark, data_dir)
     messages = labelled_messages(spark, data_dir)
-    tokens = clean_token_columns(messages, stop)
+    tokens = clean_token_columns(by_document(messages, "msg_id"), stop)
     feats = hash_features(
         tokens,
         "msg_id",
         {f: F.col(f"{f}_tokens") for f in fields},
         hash_name=hash_name,
         carry=carry,
+        partitioned=True,
     )
     return messages, materialize(feats, new_work_path(spark, "features"))
 
@@ -64,5 +65,6 @@ def message_term_counts(spark: SparkSession, data_dir: str, carry: tuple[str, ..
     """(messages, term counts) for every labelled message."""
     stop = english_stop_words(spark, data_dir)
     messages = labelled_messages(spark, data_dir)
-    counts = term_counts(messages, "msg_id", tfidf_terms(messages, stop), carry=carry)
+    part = by_document(messages, "msg_id")
+    counts = term_counts(part, "msg_id", tfidf_terms(part, stop), carry=carry, partitioned=True)
     return messages, counts
