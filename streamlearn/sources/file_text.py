@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# One CSV record: runs of unquoted characters other than line breaks, and quoted
-# fields that may hold commas, line breaks and doubled quotes. Possessive
-# quantifiers keep very long fields from exhausting the regex stack.
-CSV_RECORD_PATTERN = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+"?)++'
+# One CSV record: runs of unquoted characters other than line breaks (a '\r'
+# not followed by '\n' is text), and quoted fields that may hold commas, line
+# breaks and doubled quotes. Possessive quantifiers keep very long fields from
+# exhausting the regex stack.
+CSV_RECORD_PATTERN = r'(?:[^"\r\n]++|\r(?!\n)|"(?:[^"]++|"")*+"?)++'
 QUOTED_FIELD_PATTERN = r'"(?:[^"]++|"")*+"?'
 LINE_BREAK_PATTERN = r"\r\n|\n|\r"
 BYTE_ORDER_MARK = "\ufeff"

@@ -159,3 +159,102 @@ def test_kmeans_init_matches_python(spark, sf001):
     for r in clusters.kmeans_init(spark, sf001).collect():
         got[r.cluster].add(r.msg_id)
     assert {k: v for k, v in got.items()} == {0: {chosen[0]}, 1: {chosen[1]}}
+
+
+def _dense_problem(sf001, field):
+    """Training rows (y) and their hashed features for one field, from the reference SQL."""
+    _, msgs = duckdb_rows(sf001, reference_sql()["clean_labelled_messages"])
+    _, feats = duckdb_rows(sf001, reference_sql()["hash_features"])
+    train = sorted(mid for mid, split, *_ in msgs if split == "train")
+    y = {mid: (1.0 if label == "spam" else -1.0) for mid, split, _, _, _, label in msgs if split == "train"}
+    cols = sorted({f for mid, fld, f, v in feats if fld == field and mid in y})
+    col = {f: j for j, f in enumerate(cols)}
+    row = {mid: i for i, mid in enumerate(train)}
+    x = np.zeros((len(train), len(cols)))
+    for mid, fld, f, v in feats:
+        if fld == field and mid in y:
+            x[row[mid], col[f]] = v
+    return x, np.array([y[m] for m in train]), cols
+
+
+@pytest.mark.parametrize("rule,field", [("perceptron", "subject"), ("sgd", "body")])
+def test_minibatch_linear_models_match_numpy(spark, sf001, rule, field):
+    from streamlearn.plans import classifiers
+
+    x, y, cols = _dense_problem(sf001, field)
+    n = len(y)
+    w, b = np.zeros(x.shape[1]), 0.0
+    for step in range(1, 6):
+        margin = y * (x @ w + b)
+        if rule == "perceptron":
+            active = margin <= 0
+            w = w + (y[active] @ x[active]) / n
+            b = b + y[active].sum() / n
+        else:
+            eta = 1.0 / (1e-4 * (1000 + step - 1))
+            active = margin <= 1
+            w = (1 - eta * 1e-4) * w + eta * (y[active] @ x[active]) / n
+            b = b + eta * y[active].sum() / n
+    job = classifiers.perceptron_minibatch_train if rule == "perceptron" else classifiers.sgd_minibatch_train
+    got = {r.feature: r.weight for r in job(spark, sf001).collect()}
+    want = {f: w[j] for j, f in enumerate(cols) if w[j] != 0}
+    assert got.pop(None) == pytest.approx(b, rel=1e-9, abs=1e-12)
+    assert set(got) == set(want)
+    for f, v in want.items():
+        assert got[f] == pytest.approx(v, rel=1e-6, abs=1e-12)
+
+
+def _python_envelopes(sf001):
+    rows = duckdb.sql(f"SELECT env_id, topic, seq, value FROM '{sf001}/envelopes.parquet'").fetchall()
+    return {env_id: (topic, seq, value) for env_id, topic, seq, value in rows}
+
+
+def _python_reason(value):
+    try:
+        obj = json.loads(value)
+    except ValueError:
+        return "not_json", None
+    if not isinstance(obj, dict):
+        return "not_json", None
+    arrays = [obj.get(f) for f in ("feature0", "feature1", "feature2")]
+    if not all(isinstance(a, list) for a in arrays):
+        return "missing_array", obj
+    lengths = {len(a) for a in arrays}
+    if isinstance(obj.get("ids"), list):
+        lengths.add(len(obj["ids"]))
+    return ("length_mismatch" if len(lengths) > 1 else None), obj
+
+
+def test_malformed_envelopes_match_python_json(spark, sf001):
+    from streamlearn.plans import ingest as ingest_jobs
+
+    want = {}
+    for env_id, (topic, seq, value) in _python_envelopes(sf001).items():
+        reason, _ = _python_reason(value)
+        if reason:
+            want[env_id] = (topic, seq, reason, len(value))
+    got = {r.env_id: (r.topic, r.seq, r.reason, r.n_chars) for r in ingest_jobs.malformed_envelopes(spark, sf001).collect()}
+    assert got == want
+
+
+def test_stream_ingest_matches_python_json(spark, sf001):
+    import math
+
+    from streamlearn.streaming import jobs as stream_jobs
+
+    def cell(v):
+        return None if v is None or (isinstance(v, float) and math.isnan(v)) else str(v)
+
+    want = set()
+    for env_id, (topic, seq, value) in _python_envelopes(sf001).items():
+        reason, obj = _python_reason(value)
+        if reason in ("not_json", "missing_array"):
+            continue
+        ids = obj.get("ids") if isinstance(obj.get("ids"), list) else []
+        cols = [obj["feature0"], obj["feature1"], obj["feature2"]]
+        for pos in range(max(len(ids), *(len(c) for c in cols))):
+            rid = ids[pos] if pos < len(ids) else None
+            vals = tuple(cell(c[pos]) if pos < len(c) else None for c in cols)
+            want.add((env_id, pos, topic, rid, *vals))
+    got = {tuple(r) for r in stream_jobs.stream_ingest_envelopes(spark, sf001).collect()}
+    assert got == want
