@@ -258,3 +258,81 @@ def test_stream_ingest_matches_python_json(spark, sf001):
             want.add((env_id, pos, topic, rid, *vals))
     got = {tuple(r) for r in stream_jobs.stream_ingest_envelopes(spark, sf001).collect()}
     assert got == want
+
+
+def test_kmeans_step_assign_and_agreement_match_python(spark, sf001):
+    _, vec_rows = duckdb_rows(sf001, reference_sql()["tfidf_vectors"])
+    _, msg_rows = duckdb_rows(sf001, reference_sql()["clean_labelled_messages"])
+    vectors = defaultdict(dict)
+    for mid, term, w in vec_rows:
+        vectors[mid][term] = w
+
+    def dist(x, c):
+        return (sum(v * v for v in x.values()) - 2 * sum(v * c.get(t, 0.0) for t, v in x.items())
+                + sum(v * v for v in c.values()))
+
+    def nearest(x, centres):
+        d = [dist(x, c) for c in centres]
+        k = 0 if round(d[0], 9) <= round(d[1], 9) else 1
+        return k, d[k]
+
+    # One step from the seeded centres over the first 100 training rows.
+    init = [defaultdict(float), defaultdict(float)]
+    for r in clusters.kmeans_init(spark, sf001).collect():
+        init[r.cluster][r.term] = r.value
+    train = [mid for _, mid in sorted((line_no, mid) for mid, split, line_no, *_ in msg_rows if split == "train")]
+    first = train[:100]
+    members = {0: [], 1: []}
+    for mid in first:
+        members[nearest(vectors.get(mid, {}), init)[0]].append(mid)
+    want_step = {}
+    for k in (0, 1):
+        if not members[k]:
+            for t, v in init[k].items():
+                want_step[(k, t)] = (v, 0)
+            continue
+        total = defaultdict(float)
+        for mid in members[k]:
+            for t, v in vectors.get(mid, {}).items():
+                total[t] += v
+        for t, v in total.items():
+            if v != 0:
+                want_step[(k, t)] = (v / len(members[k]), len(members[k]))
+    got_step = {(r.cluster, r.term): (r.value, r.m) for r in clusters.kmeans_minibatch_step(spark, sf001).collect()}
+    assert set(got_step) == set(want_step)
+    for key, (v, m) in want_step.items():
+        assert got_step[key][1] == m
+        assert got_step[key][0] == pytest.approx(v, rel=1e-9)
+
+    # Assignment of every labelled message to the trained centres.
+    trained = [defaultdict(float), defaultdict(float)]
+    for r in clusters.kmeans_minibatch_train(spark, sf001).collect():
+        trained[r.cluster][r.term] = r.value
+    want_assign = {mid: nearest(vectors.get(mid, {}), trained) for mid, *_ in msg_rows}
+    got_assign = {r.msg_id: (r.cluster, r.distance) for r in clusters.kmeans_assign(spark, sf001).collect()}
+    assert set(got_assign) == set(want_assign)
+    for mid, (k, d) in want_assign.items():
+        assert got_assign[mid][0] == k
+        assert got_assign[mid][1] == pytest.approx(d, rel=1e-9, abs=1e-9)
+
+    # Agreement under both mappings.
+    labels = {mid: (split, label) for mid, split, _, _, _, label in msg_rows}
+    votes = defaultdict(lambda: defaultdict(int))
+    for mid, (k, _) in want_assign.items():
+        if labels[mid][0] == "train":
+            votes[k][labels[mid][1]] += 1
+    majority = {k: max(sorted(votes[k].items(), key=lambda kv: kv[0] != "ham"), key=lambda kv: kv[1])[0] if votes[k] else "ham"
+                for k in (0, 1)}
+    for mapping, predict in (("majority", majority), ("identity", {0: "spam", 1: "ham"})):
+        tp = fp = fn = tn = 0
+        for mid, (k, _) in want_assign.items():
+            split, label = labels[mid]
+            if split != "test":
+                continue
+            p = predict[k]
+            tp += label == "ham" and p == "ham"
+            fp += label != "ham" and p == "ham"
+            fn += label == "ham" and p != "ham"
+            tn += label != "ham" and p != "ham"
+        row = [r for r in clusters.cluster_agreement(spark, sf001).collect() if r.mapping == mapping][0]
+        assert (row.tp, row.fp, row.fn, row.tn) == (tp, fp, fn, tn)
