@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlearn.session import bounded_broadcast
@@ -122,11 +122,10 @@ def predict(
     """
     if eps is None:
         eps = epsilon(model)
-    n_total = F.sum("n_docs").over(Window.partitionBy())
-    priors = (
-        model.select("label", "n_docs").distinct()
-        .withColumn("log_prior", F.log(F.col("n_docs") / n_total))
-    )
+    # One row per class: the class counts are a handful of rows.
+    counts = model.select("label", "n_docs").distinct()
+    n_total = counts.agg(F.sum("n_docs")).first()[0] or 0
+    priors = counts.withColumn("log_prior", F.log(F.col("n_docs") / F.lit(float(max(n_total, 1)))))
     seen = model.select("feature").distinct()
     grid = (
         seen.select("feature", F.explode(F.array(*[F.lit(c) for c in classes])).alias("label"))

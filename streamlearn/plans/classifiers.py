@@ -82,8 +82,9 @@ def train_linear(
 ) -> tuple[DataFrame, DataFrame, float]:
     """Mix-mode training over the training rows in line order.
 
-    Each pass is committed as a version of a model store. Returns (docs with
-    features' split, weights, intercept).
+    Each pass is committed as a version of a model store. Returns (documents,
+    features of the model's field, stored weights with the intercept row,
+    intercept).
     """
     docs, feats = _field_data(spark, data_dir, MODEL_FIELDS[rule])
     train = docs.where(F.col("split") == "train")
