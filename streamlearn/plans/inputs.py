@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlearn.functions.text import clean_analyzer, drop_words, word_tokens
+from streamlearn.functions.text import analyze_text, drop_words, word_tokens
 from streamlearn.operators.features import by_document, hash_features, term_counts
 from streamlearn.sources.messages import clean_labelled_messages
 from streamlearn.sources.stop_words import stop_word_list
@@ -22,10 +22,15 @@ def english_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
     return stop_word_list(read_table(spark, data_dir, "stop_words"), "en")
 
 
-def clean_token_columns(messages: DataFrame, stop_words: list[str]) -> DataFrame:
-    """Messages with ``subject_tokens`` and ``body_tokens`` (clean analyzer)."""
-    return messages.withColumn("subject_tokens", clean_analyzer("subject", stop_words)).withColumn(
-        "body_tokens", clean_analyzer("body", stop_words)
+def clean_token_columns(messages: DataFrame, stop_words: list[str], analyzer="clean") -> DataFrame:
+    """Messages with ``subject_tokens`` and ``body_tokens``.
+
+    ``analyzer`` is ``clean`` (punctuation to spaces, white-space split, stop
+    words removed), ``literal`` (white-space split only) or a callable from a
+    text column to a token-array column.
+    """
+    return messages.withColumn("subject_tokens", analyze_text("subject", analyzer, stop_words)).withColumn(
+        "body_tokens", analyze_text("body", analyzer, stop_words)
     )
 
 
@@ -35,6 +40,7 @@ def message_features(
     fields: tuple[str, ...] = ("subject", "body"),
     hash_name: str = "md5",
     carry: tuple[str, ...] = ("split", "label"),
+    analyzer="clean",
 ) -> tuple[DataFrame, DataFrame]:
     """(messages, hashed features) for the chosen fields of every message.
 
@@ -44,7 +50,7 @@ def message_features(
     """
     stop = english_stop_words(spark, data_dir)
     messages = labelled_messages(spark, data_dir)
-    tokens = clean_token_columns(by_document(messages, "msg_id"), stop)
+    tokens = clean_token_columns(by_document(messages, "msg_id"), stop, analyzer)
     feats = hash_features(
         tokens,
         "msg_id",

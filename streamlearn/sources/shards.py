@@ -14,34 +14,34 @@ def positions(*arrays: Column) -> Column:
     return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
 
 
-def unpack_pixel_shards(shards: DataFrame) -> DataFrame:
-    """One row per (shard_id, pos): image data[pos] and label labels[pos]."""
+def unpack_labelled_arrays(
+    shards: DataFrame, data_col: str, label_col: str, keep: tuple[str, ...] = ("shard_id", "split", "shard_no")
+) -> DataFrame:
+    """One row per position of parallel ``data`` and ``label`` lists.
+
+    Positions run to the longer list; past the end of either list the value
+    is NULL. Columns: keep[0], pos, keep[1:]..., image, label.
+    """
     return shards.select(
-        "shard_id", "split", "shard_no", "data", "labels",
-        F.explode(positions(F.col("data"), F.col("labels"))).alias("pos"),
+        *keep, data_col, label_col,
+        F.explode(positions(F.col(data_col), F.col(label_col))).alias("pos"),
     ).select(
-        "shard_id",
+        keep[0],
         F.col("pos").cast("int"),
-        "split",
-        "shard_no",
-        F.get("data", F.col("pos")).alias("image"),
-        F.get("labels", F.col("pos")).alias("label"),
+        *keep[1:],
+        F.get(data_col, F.col("pos")).alias("image"),
+        F.get(label_col, F.col("pos")).alias("label"),
     )
 
 
+def unpack_pixel_shards(shards: DataFrame) -> DataFrame:
+    """One row per (shard_id, pos): image data[pos] and label labels[pos]."""
+    return unpack_labelled_arrays(shards, "data", "labels")
+
+
 def unpack_sprite_shards(shards: DataFrame) -> DataFrame:
     """One row per (shard_id, pos): nested image img[pos] and label[pos]."""
-    return shards.select(
-        "shard_id", "split", "shard_no", "img", "label",
-        F.explode(positions(F.col("img"), F.col("label"))).alias("pos"),
-    ).select(
-        "shard_id",
-        F.col("pos").cast("int"),
-        "split",
-        "shard_no",
-        F.get("img", F.col("pos")).alias("image"),
-        F.get("label", F.col("pos")).alias("label"),
-    )
+    return unpack_labelled_arrays(shards, "img", "label")
 
 
 def pixel_fields(image: Column, width: int = PIXELS) -> list[Column]:

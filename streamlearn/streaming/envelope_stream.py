@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from streamlearn.functions.labels import normalise_label
@@ -35,12 +36,13 @@ def run_micro_batches(
     process: Callable[[DataFrame, int, str], None],
     checkpoint: str,
     processing_time: str | None = None,
-) -> None:
+) -> StreamingQuery:
     """Run ``process(batch, batch_id, key)`` for every non-empty micro-batch.
 
     ``key`` identifies the batch across restarts. With no ``processing_time``
-    the job drains what is available and stops; otherwise it triggers on that
-    interval until stopped.
+    the job drains what is available and returns when done; otherwise it
+    triggers on that interval in the background and the running query is
+    returned for the caller to stop.
     """
     identity = QueryIdentity(checkpoint)
 
@@ -57,9 +59,12 @@ def run_micro_batches(
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     query = writer.start()
+    if processing_time:
+        return query
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return query
 
 
 def fresh_envelopes(batch: DataFrame, seen: DataFrame, topic: str | None = None) -> DataFrame:
