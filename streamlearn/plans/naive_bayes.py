@@ -28,9 +28,8 @@ def naive_bayes_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return nb.fit(feats.where(F.col("split") == "train"), train)
 
 
-def naive_bayes_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """spam/ham prediction for every test message."""
-    messages, feats = _body_features(spark, data_dir)
+def _predict(spark: SparkSession, messages: DataFrame, feats: DataFrame) -> DataFrame:
+    """Fit on training rows and predict every test row: (msg_id, label, prediction)."""
     model = materialize(
         nb.fit(feats.where(F.col("split") == "train"), messages.where(F.col("split") == "train")),
         new_work_path(spark, "naive-bayes-model"),
@@ -42,6 +41,12 @@ def naive_bayes_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def naive_bayes_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """spam/ham prediction for every test message."""
+    messages, feats = _body_features(spark, data_dir)
+    return _predict(spark, messages, feats)
+
+
 def naive_bayes_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and metrics of naive Bayes on the test messages."""
     report = evaluation_report(naive_bayes_predict(spark, data_dir))
@@ -52,8 +57,8 @@ def naive_bayes_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_bayes_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-batch metrics of test messages replayed in file order, 100 per batch."""
-    messages, _ = _body_features(spark, data_dir)
-    predictions = naive_bayes_predict(spark, data_dir)
+    messages, feats = _body_features(spark, data_dir)
+    predictions = _predict(spark, messages, feats)
     test = messages.where(F.col("split") == "test").select("msg_id", "line_no")
     batched = assign_batch_numbers(test, [], ["line_no"], BATCH_SIZE)
     scored = predictions.join(batched.select("msg_id", "batch_no"), "msg_id")
