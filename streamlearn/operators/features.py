@@ -15,6 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlearn.functions.hashing import N_FEATURES, bucket_of, sign_of, token_hashes
+from streamlearn.operators.skew import salted_join
+
+# Vocabularies up to this many terms are broadcast into the TF-IDF join.
+MAX_BROADCAST_TERMS = 2_000_000
+# Above it, terms with df of at least 1/HOT_TERM_SHARE of the top df are salted.
+HOT_TERM_SHARE = 1_000
+HOT_TERM_SALTS = 64
 
 
 def by_document(docs: DataFrame, id_col: str) -> DataFrame:
@@ -104,14 +111,31 @@ def smoothed_idf(df_table: DataFrame, n_docs: Column | int) -> DataFrame:
     return df_table.withColumn("idf", idf)
 
 
-def tfidf(counts: DataFrame, idf: DataFrame, id_col: str, carry: Sequence[str] = ()) -> DataFrame:
+def tfidf(
+    counts: DataFrame,
+    idf: DataFrame,
+    id_col: str,
+    carry: Sequence[str] = (),
+    max_broadcast_terms: int = MAX_BROADCAST_TERMS,
+    salts: int = HOT_TERM_SALTS,
+) -> DataFrame:
     """Unit-length TF-IDF per document over the terms of ``idf``.
 
     Terms missing from ``idf`` are ignored. ``idf`` holds one row per
-    vocabulary term; adaptive execution broadcasts it when small and joins by
-    shuffle (with skew splitting) when it is not.
+    vocabulary term (term, df, idf). A vocabulary of at most
+    ``max_broadcast_terms`` terms is broadcast. A larger one is joined by
+    shuffle, and then a term found in many documents would land in one task:
+    terms whose df is at least 1/``HOT_TERM_SHARE`` of the largest df are
+    salted over ``salts`` tasks. There are few such terms (their document
+    frequencies sum to at most the number of (document, term) pairs), so the
+    hot list itself is broadcast safely.
     """
-    weighted = counts.join(idf.select("term", "idf"), "term").select(
-        id_col, *carry, "term", (F.col("count") * F.col("idf")).alias("weight")
-    )
+    vocab = idf.select("term", "df", "idf")
+    if vocab.count() <= max_broadcast_terms:
+        joined = counts.join(F.broadcast(vocab.select("term", "idf")), "term")
+    else:
+        top = vocab.agg(F.max("df")).first()[0] or 0
+        hot = vocab.where(F.col("df") * HOT_TERM_SHARE >= top).select("term")
+        joined = salted_join(counts, vocab.select("term", "idf"), "term", hot, salts, F.col(id_col))
+    weighted = joined.select(id_col, *carry, "term", (F.col("count") * F.col("idf")).alias("weight"))
     return l2_normalize(weighted, [id_col], "weight", "weight")

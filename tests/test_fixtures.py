@@ -195,3 +195,15 @@ def test_batch_sizes(spark, n, keep, reference):
     sizes = lambda d: [r["count"] for r in d.groupBy("batch_no").count().orderBy("batch_no").collect()]
     assert sizes(batched) == keep
     assert sizes(filter_short_batches(batched, ["file"], 4, tail="reference")) == reference
+
+
+def test_tfidf_salted_path_equals_broadcast_path(spark):
+    docs = spark.createDataFrame(
+        [(i, ("common " * (1 + i % 3)) + f"rare{i % 7} other{i % 2}") for i in range(60)], "id long, body string"
+    )
+    counts = term_counts(docs, "id", word_tokens("body"))
+    idf = smoothed_idf(document_frequency(counts, "id"), 60)
+    plain = {(r.id, r.term): r.weight for r in tfidf(counts, idf, "id").collect()}
+    salted = {(r.id, r.term): r.weight for r in tfidf(counts, idf, "id", max_broadcast_terms=0, salts=4).collect()}
+    assert salted.keys() == plain.keys()
+    assert all(salted[k] == pytest.approx(v) for k, v in plain.items())
