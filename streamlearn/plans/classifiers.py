@@ -12,7 +12,7 @@ from streamlearn.operators.batching import repeat_epochs as repeat_epochs_op
 from streamlearn.operators.metrics import (
     confusion_matrix as confusion_matrix_op,
     evaluation_report as evaluation_report_op,
-    reference_order_report,
+    logged_order_report,
 )
 from streamlearn.operators.model_store import (
     VersionedStore,
@@ -230,6 +230,6 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def reference_order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics as logged with truth and prediction swapped."""
     report = evaluation_report_op(_test_predictions(spark, data_dir), by=["model"])
-    return reference_order_report(report).select(
+    return logged_order_report(report).select(
         "model", "logged_precision", "logged_recall", "f1", "accuracy"
     )

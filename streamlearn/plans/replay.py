@@ -42,7 +42,7 @@ def assign_batches(spark: SparkSession, data_dir: str, size: int = BATCH_SIZE) -
 def filter_short_batches(spark: SparkSession, data_dir: str, size: int = BATCH_SIZE) -> DataFrame:
     """Only the batches the replay tool sends: a short last batch needs size - 1 rows."""
     batched = assign_batches(spark, data_dir, size)
-    return filter_short_batches_op(batched, FILE_KEY, size, tail="reference").select(
+    return filter_short_batches_op(batched, FILE_KEY, size, tail="replay").select(
         "msg_id", *FILE_KEY, "batch_no"
     )
 

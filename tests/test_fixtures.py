@@ -21,7 +21,7 @@ from streamlearn.operators import linear
 from streamlearn.operators import naive_bayes as nb
 from streamlearn.operators.batching import assign_batch_numbers, filter_short_batches
 from streamlearn.operators.features import document_frequency, smoothed_idf, term_counts, tfidf
-from streamlearn.operators.metrics import evaluation_report, reference_order_report
+from streamlearn.operators.metrics import evaluation_report, logged_order_report
 
 SAMPLE = "The FREE offer, it's a_b!"
 
@@ -182,19 +182,19 @@ def test_metrics_example(spark):
     assert (r.tp, r.fp, r.fn, r.tn) == (3, 1, 2, 4)
     assert (r.precision, r.recall, r.accuracy) == pytest.approx((0.75, 0.6, 0.7))
     assert r.f1 == pytest.approx(0.666667, abs=1e-6)
-    swapped = reference_order_report(evaluation_report(df)).first()
+    swapped = logged_order_report(evaluation_report(df)).first()
     assert (swapped.logged_precision, swapped.logged_recall) == pytest.approx((0.6, 0.75))
     none = evaluation_report(spark.createDataFrame([("spam", "spam")], "label string, prediction string")).first()
     assert none.precision == 0.0
 
 
-@pytest.mark.parametrize("n,keep,reference", [(2, [2], []), (8, [4, 4], [4, 4]), (10, [4, 4, 2], [4, 4]), (11, [4, 4, 3], [4, 4, 3])])
-def test_batch_sizes(spark, n, keep, reference):
+@pytest.mark.parametrize("n,keep,replayed", [(2, [2], []), (8, [4, 4], [4, 4]), (10, [4, 4, 2], [4, 4]), (11, [4, 4, 3], [4, 4, 3])])
+def test_batch_sizes(spark, n, keep, replayed):
     df = spark.createDataFrame([(i, "f", i * 10) for i in range(n)], "id long, file string, line long")
     batched = assign_batch_numbers(df, ["file"], ["line"], 4)
     sizes = lambda d: [r["count"] for r in d.groupBy("batch_no").count().orderBy("batch_no").collect()]
     assert sizes(batched) == keep
-    assert sizes(filter_short_batches(batched, ["file"], 4, tail="reference")) == reference
+    assert sizes(filter_short_batches(batched, ["file"], 4, tail="replay")) == replayed
 
 
 def test_tfidf_salted_path_equals_broadcast_path(spark):
