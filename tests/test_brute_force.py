@@ -336,3 +336,64 @@ def test_kmeans_step_assign_and_agreement_match_python(spark, sf001):
             tn += label != "ham" and p != "ham"
         row = [r for r in clusters.cluster_agreement(spark, sf001).collect() if r.mapping == mapping][0]
         assert (row.tp, row.fp, row.fn, row.tn) == (tp, fp, fn, tn)
+
+
+def test_csv_envelopes_round_trip_to_ingested_records(spark, sf001):
+    records = defaultdict(list)
+    for r in ingest.ingest_csv_files(spark, sf001).collect():
+        records[r.file_id].append((r.record_no, (r.feature0, r.feature1, r.feature2)))
+    rebuilt = defaultdict(list)
+    for e in sorted(replay.replay_csv_as_envelopes(spark, sf001).collect(), key=lambda e: (e.file_id, e.batch_no)):
+        value = json.loads(e.envelope)
+        assert len(value["feature0"]) == e.n_records <= 100
+        rebuilt[e.file_id].extend(zip(value["feature0"], value["feature1"], value["feature2"]))
+    assert {f: [v for _, v in sorted(rows)] for f, rows in records.items()} == dict(rebuilt)
+
+
+@pytest.mark.parametrize("kind", ["pixel", "sprite"])
+def test_image_envelopes_round_trip_to_shards(spark, sf001, kind):
+    if kind == "pixel":
+        env_rows = replay.replay_pixel_shards_as_envelopes(spark, sf001).collect()
+        shards = {r.shard_id: (r.data, r.labels) for r in spark.read.parquet(f"{sf001}/pixel_shards.parquet").collect()}
+    else:
+        env_rows = replay.replay_sprite_shards_as_envelopes(spark, sf001).collect()
+        shards = {r.shard_id: (r.img, r.label) for r in spark.read.parquet(f"{sf001}/sprite_shards.parquet").collect()}
+    got = {}
+    for e in env_rows:
+        value = json.loads(e.envelope)
+        assert len(value) == e.n_records
+        for key, rec in value.items():
+            got[(e.shard_id, e.batch_no * 100 + int(key))] = rec
+    want = {}
+    for sid, (data, labels) in shards.items():
+        data, labels = data or [], labels or []
+        for pos in range(max(len(data), len(labels))):
+            image = data[pos] if pos < len(data) else None
+            label = labels[pos] if pos < len(labels) else None
+            if kind == "pixel":
+                rec = {f"feature{i}": (image[i] if image is not None and i < len(image) else None) for i in range(48)}
+                rec["label"] = label
+            else:
+                rec = {"img": image, "label": label}
+            want[(sid, pos)] = rec
+    assert got == want
+
+
+def test_murmur_features_match_python_hashing(spark, sf001):
+    from streamlearn.functions.hashing import murmur3_32
+
+    _, rows = duckdb_rows(sf001, reference_sql()["clean_tokens"])
+    want = {}
+    for mid, subject, body in rows:
+        for field, tokens in (("subject", subject), ("body", body)):
+            sums = defaultdict(int)
+            for t in tokens:
+                h = murmur3_32(t.encode("utf-8"))
+                sums[abs(h) % 2**20] += 1 if h >= 0 else -1
+            sums = {f: s for f, s in sums.items() if s != 0}
+            norm = sum(s * s for s in sums.values()) ** 0.5
+            for f, s in sums.items():
+                want[(mid, field, f)] = s / norm
+    got = {(r.msg_id, r.field, r.feature): r.value for r in features.murmur_hash_features(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(v, rel=1e-12) for k, v in want.items())
