@@ -7,6 +7,10 @@ Layout below a store root:
 * ``manifests/version=<v>/`` one row per committed version, written after its
   data; readers ignore versions without a manifest, so a crash mid-write
   never exposes half a model.
+* ``delta_blocks/<run>/`` and ``manifest_blocks/<run>/``: many delta versions
+  written by one job, as tables with a ``version`` column sorted by version
+  (one folder per version would mean millions of folders for a large input;
+  sorted files let readers skip row groups by version instead).
 
 All I/O goes through Spark, so a store can live on any file system the
 cluster reads. Re-committing a version overwrites its folder, which makes a
@@ -16,6 +20,7 @@ replayed micro-batch idempotent.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -49,14 +54,26 @@ class VersionedStore:
     def manifest_path(self) -> str:
         return f"{self.root}/manifests"
 
-    def manifests(self) -> DataFrame:
-        """Committed versions, one row each."""
+    def _read(self, path: str, schema: T.StructType | None = None) -> DataFrame | None:
         try:
-            return self.spark.read.schema(
-                T.StructType(MANIFEST_SCHEMA.fields)
-            ).parquet(self.manifest_path)
+            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+            return reader.parquet(path)
         except AnalysisException:
+            return None
+
+    def manifests(self) -> DataFrame:
+        """Committed versions, one row each."""
+        parts = [
+            self._read(self.manifest_path, MANIFEST_SCHEMA),
+            self._read(f"{self.root}/manifest_blocks/*", MANIFEST_SCHEMA),
+        ]
+        parts = [p.select(*MANIFEST_SCHEMA.fieldNames()) for p in parts if p is not None]
+        if not parts:
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def latest(self) -> dict | None:
         """The newest committed manifest as a dict, or None."""
@@ -93,14 +110,15 @@ class VersionedStore:
 
         ``manifests`` has one row per version: (version, last_batch, rows). It
         is written by Spark, so the number of versions is not bounded by the
-        driver.
+        driver, and versions become rows, not folders.
         """
+        block = uuid.uuid4().hex[:12]
         (
             deltas.withColumnRenamed(version_col, "version")
+            .repartitionByRange("version")
+            .sortWithinPartitions("version")
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version")
-            .parquet(self.data_path)
+            .parquet(f"{self.root}/delta_blocks/{block}")
         )
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = manifests.select(
@@ -112,21 +130,36 @@ class VersionedStore:
             F.lit(None).cast("bigint").alias("steps"),
             F.lit(now).cast("timestamp").alias("committed_at"),
         )
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "version"
-        ).parquet(self.manifest_path)
+        rows.write.mode("overwrite").parquet(f"{self.root}/manifest_blocks/{block}")
 
     def load(self, version: int) -> DataFrame:
         """The rows of one committed version."""
         return self.spark.read.parquet(f"{self.data_path}/version={version}")
 
     def committed_rows(self, upto: int | None = None) -> DataFrame:
-        """Rows of every committed version up to ``upto``, with ``version``."""
-        data = self.spark.read.option("basePath", self.data_path).parquet(self.data_path)
-        committed = self.manifests().select("version")
+        """Rows of every committed version up to ``upto``, with ``version``.
+
+        Only versions with a manifest count. The manifest table has one row
+        per version; it is joined by shuffle, or broadcast by adaptive
+        execution when small.
+        """
+        parts = []
+        try:
+            parts.append(self.spark.read.option("basePath", self.data_path).parquet(self.data_path))
+        except AnalysisException:
+            pass
+        blocks = self._read(f"{self.root}/delta_blocks/*")
+        if blocks is not None:
+            parts.append(blocks)
+        if not parts:
+            raise FileNotFoundError(f"no versions stored below {self.root}")
+        data = parts[0]
+        for p in parts[1:]:
+            data = data.unionByName(p, allowMissingColumns=True)
         if upto is not None:
             data = data.where(F.col("version") <= upto)
-        return data.join(F.broadcast(committed), "version", "left_semi")
+        committed = self.manifests().select("version")
+        return data.join(committed, "version", "left_semi")
 
 
 def latest_committed(versions: DataFrame) -> DataFrame:
