@@ -24,10 +24,12 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streamlearn.operators.ordinal import ordinal_within
+
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
@@ -183,11 +185,22 @@ def weight_rows(weights: DataFrame) -> DataFrame:
 
 
 def version_audit(versions: DataFrame, weights: DataFrame) -> DataFrame:
-    """Per training run: versions, committed, incomplete, replayed, empty committed."""
-    prev = F.lag("last_batch").over(Window.partitionBy("run_id").orderBy("version"))
+    """Per training run: versions, committed, incomplete, replayed, empty committed.
+
+    A version is replayed when its last_batch equals that of the run's
+    previous version (in version order). Versions are numbered within their
+    run by distributed numbering and joined to their predecessor on (run,
+    number - 1), so a run with most of the versions is not one task's work.
+    """
+    numbered = ordinal_within(
+        versions.select("version_id", "run_id", "model", "version", "last_batch", "committed_at"),
+        ["run_id"], ["version", "version_id"], name="_k",
+    )
+    previous = numbered.select("run_id", (F.col("_k") + 1).alias("_k"), F.col("last_batch").alias("_prev"))
     with_weights = weights.select("version_id").distinct().withColumn("_has", F.lit(True))
     flagged = (
-        versions.withColumn("_replayed", prev.isNotNull() & (F.col("last_batch") == prev))
+        numbered.join(previous, ["run_id", "_k"], "left")
+        .withColumn("_replayed", F.col("_prev").isNotNull() & (F.col("last_batch") == F.col("_prev")))
         .join(with_weights, "version_id", "left")
     )
     committed = F.col("committed_at").isNotNull()
