@@ -33,3 +33,28 @@ def test_hash_features_shuffle_once_and_push_filters(spark, sf001):
     assert "EqualTo(dataset,spam)" in plan
     read_schema = [line for line in plan.splitlines() if line.startswith("ReadSchema")][0]
     assert "line_no" not in read_schema
+
+
+def test_naive_bayes_scoring_broadcasts_the_model(spark, sf001):
+    from streamlearn.functions.labels import CLASSES
+    from streamlearn.operators import naive_bayes as nb
+    from streamlearn.plans.inputs import message_features
+
+    messages, feats = message_features(spark, sf001, fields=("body",))
+    model = nb.fit(feats.where(F.col("split") == "train"), messages.where(F.col("split") == "train"))
+    test = messages.where(F.col("split") == "test").select("msg_id", "label")
+    plan = formatted_plan(nb.predict(model, feats.where(F.col("split") == "test"), test, "msg_id", list(CLASSES)))
+    assert "BroadcastHashJoin" in plan
+
+
+def test_numbering_of_a_dominant_group_is_dense_and_ordered(spark):
+    from streamlearn.operators.ordinal import ordinal_within
+
+    # One group holds almost every row; ranges split it across partitions.
+    rows = [("big", i * 3) for i in range(5000)] + [("small", i) for i in range(7)]
+    df = spark.createDataFrame(rows, "g string, o long")
+    out = ordinal_within(df, ["g"], ["o"], num_partitions=8).collect()
+    big = sorted((r.o, r.ordinal) for r in out if r.g == "big")
+    assert [k for _, k in big] == list(range(1, 5001))
+    assert [o for o, _ in big] == [i * 3 for i in range(5000)]
+    assert sorted(r.ordinal for r in out if r.g == "small") == list(range(1, 8))
