@@ -14,7 +14,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlearn.session import bounded_broadcast
 
 VAR_SMOOTHING = 1e-9
 # Model rows are bounded by classes x hash width; above this, join by shuffle.
@@ -91,14 +90,20 @@ def state_moments(state: DataFrame) -> DataFrame:
     )
 
 
-def epsilon(model: DataFrame) -> float:
+def class_totals(model: DataFrame) -> dict[str, int]:
+    """Documents per class, from a fitted model (one small row per class)."""
+    return {r["label"]: r["n_docs"] for r in model.select("label", "n_docs").distinct().collect()}
+
+
+def epsilon(model: DataFrame, n: int | None = None) -> float:
     """1e-9 x the largest variance of one feature with all classes pooled."""
+    if n is None:
+        n = sum(class_totals(model).values())
+    if not n:
+        return VAR_SMOOTHING
     pooled = model.groupBy("feature").agg(
         F.sum("sum_x").alias("sx"), F.sum("sum_x2").alias("sx2")
     )
-    n = model.select("label", "n_docs").distinct().agg(F.sum("n_docs")).first()[0]
-    if not n:
-        return VAR_SMOOTHING
     mean = F.col("sx") / F.lit(float(n))
     var = F.greatest(F.col("sx2") / F.lit(float(n)) - mean * mean, F.lit(0.0))
     largest = pooled.agg(F.max(var)).first()[0] or 0.0
@@ -120,12 +125,15 @@ def predict(
     ``classes`` is the sorted class list (bounded, a parameter); ties go to
     the first. Returns ``ids`` with ``prediction``.
     """
+    # One row per class: the class totals are a handful of values.
+    totals = class_totals(model)
+    n_total = sum(totals.values())
     if eps is None:
-        eps = epsilon(model)
-    # One row per class: the class counts are a handful of rows.
-    counts = model.select("label", "n_docs").distinct()
-    n_total = counts.agg(F.sum("n_docs")).first()[0] or 0
-    priors = counts.withColumn("log_prior", F.log(F.col("n_docs") / F.lit(float(max(n_total, 1)))))
+        eps = epsilon(model, n_total)
+    spark = model.sparkSession
+    priors = spark.createDataFrame(
+        [(c, math.log(n / n_total)) for c, n in totals.items() if n], "label string, log_prior double"
+    )
     seen = model.select("feature").distinct()
     grid = (
         seen.select("feature", F.explode(F.array(*[F.lit(c) for c in classes])).alias("label"))
@@ -144,9 +152,12 @@ def predict(
         "label", (F.coalesce("log_prior", F.lit(float("-inf"))) + F.col("k")).alias("k")
     )
     x = F.col("value")
+    # The grid has at most classes x (model rows) rows; a stored model counts
+    # from file metadata, so the bound costs no pass over the data.
+    small = len(classes) * model.count() <= MAX_BROADCAST_MODEL_ROWS
     partial = (
         features.select(id_col, "feature", "value")
-        .join(bounded_broadcast(grid, MAX_BROADCAST_MODEL_ROWS), "feature")
+        .join(F.broadcast(grid) if small else grid, "feature")
         .groupBy(id_col, "label")
         .agg(F.sum((x * x - 2 * x * F.col("m")) / (2 * F.col("v"))).alias("_q"))
     )
