@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlearn.functions.text import analyze_text, drop_words, word_tokens
+from streamlearn.functions.text import analyze_text, strip_punctuation, whitespace_tokens, word_tokens
 from streamlearn.operators.features import by_document, hash_features, term_counts
 from streamlearn.sources.messages import clean_labelled_messages
-from streamlearn.sources.stop_words import stop_word_list
+from streamlearn.operators.stop_words import remove_words
+from streamlearn.sources.stop_words import StopList, load_stop_list
 from streamlearn.session import materialize, new_work_path
 from streamlearn.sources.tables import read_table
 
@@ -18,19 +19,29 @@ def labelled_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_labelled_messages(read_table(spark, data_dir, "messages"))
 
 
-def english_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
-    return stop_word_list(read_table(spark, data_dir, "stop_words"), "en")
+def english_stop_words(spark: SparkSession, data_dir: str) -> StopList:
+    """The English stop list: inlined when small, joined when large."""
+    return load_stop_list(read_table(spark, data_dir, "stop_words"), "en")
 
 
-def clean_token_columns(messages: DataFrame, stop_words: list[str], analyzer="clean") -> DataFrame:
+def clean_token_columns(
+    messages: DataFrame, stop_words: StopList | list[str], analyzer="clean", id_col: str = "msg_id"
+) -> DataFrame:
     """Messages with ``subject_tokens`` and ``body_tokens``.
 
     ``analyzer`` is ``clean`` (punctuation to spaces, white-space split, stop
     words removed), ``literal`` (white-space split only) or a callable from a
     text column to a token-array column.
     """
-    return messages.withColumn("subject_tokens", analyze_text("subject", analyzer, stop_words)).withColumn(
-        "body_tokens", analyze_text("body", analyzer, stop_words)
+    if analyzer == "clean":
+        return remove_words(
+            messages,
+            id_col,
+            {f"{f}_tokens": whitespace_tokens(strip_punctuation(f)) for f in ("subject", "body")},
+            stop_words,
+        )
+    return messages.withColumn("subject_tokens", analyze_text("subject", analyzer)).withColumn(
+        "body_tokens", analyze_text("body", analyzer)
     )
 
 
@@ -62,15 +73,15 @@ def message_features(
     return messages, materialize(feats, new_work_path(spark, "features"))
 
 
-def tfidf_terms(messages: DataFrame, stop_words: list[str]) -> F.Column:
-    """Terms of a body: word tokens without stop words."""
-    return drop_words(word_tokens("body"), stop_words)
+def with_terms(docs: DataFrame, stop_words: StopList | list[str], id_col: str = "msg_id") -> DataFrame:
+    """Add ``terms``: the body's word tokens without stop words."""
+    return remove_words(docs, id_col, {"terms": word_tokens("body")}, stop_words)
 
 
 def message_term_counts(spark: SparkSession, data_dir: str, carry: tuple[str, ...] = ("split",)) -> tuple[DataFrame, DataFrame]:
     """(messages, term counts) for every labelled message."""
     stop = english_stop_words(spark, data_dir)
     messages = labelled_messages(spark, data_dir)
-    part = by_document(messages, "msg_id")
-    counts = term_counts(part, "msg_id", tfidf_terms(part, stop), carry=carry, partitioned=True)
+    part = with_terms(by_document(messages, "msg_id"), stop)
+    counts = term_counts(part, "msg_id", F.col("terms"), carry=carry, partitioned=True)
     return messages, counts

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from streamlearn.functions.labels import encode_label
 from streamlearn.functions.text import (
-    drop_words,
     strip_punctuation as strip_punctuation_expr,
     whitespace_tokens as whitespace_tokens_expr,
     word_tokens as word_tokens_expr,
 )
+from streamlearn.operators.stop_words import remove_words
 from streamlearn.plans.inputs import (
     clean_token_columns,
     english_stop_words,
@@ -48,8 +48,9 @@ def whitespace_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """White-space tokens of the body without English stop words."""
     stop = english_stop_words(spark, data_dir)
-    return labelled_messages(spark, data_dir).select(
-        "msg_id", drop_words(whitespace_tokens_expr("body"), stop).alias("tokens")
+    messages = labelled_messages(spark, data_dir)
+    return remove_words(messages, "msg_id", {"tokens": whitespace_tokens_expr("body")}, stop).select(
+        "msg_id", "tokens"
     )
 
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlearn.functions.text import trim_space
 
-# A stop list is a parameter, not data that grows with the corpus; refuse to
-# inline one larger than this into expressions.
+# Stop lists up to this size are inlined into the token filter as literals
+# (Catalyst turns the membership test into a hash-set lookup). Larger lists
+# are joined instead.
 MAX_INLINE_STOP_WORDS = 100_000
 
 
@@ -23,16 +26,26 @@ def stop_word_table(stop_words: DataFrame, lang: str = "en") -> DataFrame:
     )
 
 
-def stop_word_list(stop_words: DataFrame, lang: str = "en") -> list[str]:
-    """The stop list as Python strings, to inline into token filters.
+@dataclass(frozen=True)
+class StopList:
+    """A stop list: inlined ``words`` when small, else a ``table`` of words to join."""
+
+    words: tuple[str, ...] | None = None
+    table: DataFrame | None = None
+
 
-    The list is bounded by ``MAX_INLINE_STOP_WORDS``; a larger table is an
-    error rather than a silent driver-side collect of data.
-    """
+def load_stop_list(stop_words: DataFrame, lang: str = "en", max_inline: int = MAX_INLINE_STOP_WORDS) -> StopList:
+    """The stop list of one language, inlined when it has at most ``max_inline`` words."""
     table = stop_word_table(stop_words, lang)
-    rows = table.limit(MAX_INLINE_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_INLINE_STOP_WORDS:
-        raise ValueError(
-            f"stop list for {lang!r} exceeds {MAX_INLINE_STOP_WORDS} words"
-        )
-    return sorted(r.word for r in rows)
+    rows = table.limit(max_inline + 1).collect()
+    if len(rows) <= max_inline:
+        return StopList(words=tuple(sorted(r.word for r in rows)))
+    return StopList(table=table)
+
+
+def stop_word_list(stop_words: DataFrame, lang: str = "en") -> list[str]:
+    """The stop list as Python strings; raises when it is too large to inline."""
+    stop = load_stop_list(stop_words, lang)
+    if stop.words is None:
+        raise ValueError(f"stop list for {lang!r} exceeds {MAX_INLINE_STOP_WORDS} words")
+    return list(stop.words)

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from streamlearn.functions.labels import normalise_label
-from streamlearn.functions.text import clean_analyzer, guard_missing_text
+from streamlearn.functions.text import guard_missing_text, strip_punctuation, whitespace_tokens
+from streamlearn.operators.stop_words import remove_words
 from streamlearn.sources import envelopes as env
 from streamlearn.streaming.sink import QueryIdentity
 
@@ -99,7 +100,11 @@ def labelled_records(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def with_clean_tokens(records: DataFrame, stop_words: list[str]) -> DataFrame:
-    return records.withColumn("subject_tokens", clean_analyzer("subject", stop_words)).withColumn(
-        "body_tokens", clean_analyzer("body", stop_words)
+def with_clean_tokens(records: DataFrame, stop_words) -> DataFrame:
+    """Records with clean-analyzer ``subject_tokens`` and ``body_tokens``."""
+    return remove_words(
+        records,
+        RECORD_ID,
+        {f"{f}_tokens": whitespace_tokens(strip_punctuation(f)) for f in ("subject", "body")},
+        stop_words,
     )

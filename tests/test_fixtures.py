@@ -207,3 +207,19 @@ def test_tfidf_salted_path_equals_broadcast_path(spark):
     salted = {(r.id, r.term): r.weight for r in tfidf(counts, idf, "id", max_broadcast_terms=0, salts=4).collect()}
     assert salted.keys() == plain.keys()
     assert all(salted[k] == pytest.approx(v) for k, v in plain.items())
+
+
+def test_joined_stop_list_equals_inlined_stop_list(spark):
+    from streamlearn.operators.stop_words import remove_words
+    from streamlearn.sources.stop_words import StopList
+
+    docs = spark.createDataFrame(
+        [(1, "The cat and THE dog, the end"), (2, "the the the"), (3, ""), (4, None), (5, "Über the Ünïcode")],
+        "id long, body string",
+    )
+    words = ["the", "and", "über"]
+    table = spark.createDataFrame([(w,) for w in words], "word string")
+    inline = {r.id: r.t for r in remove_words(docs, "id", {"t": whitespace_tokens("body")}, StopList(words=tuple(words))).collect()}
+    joined = {r.id: r.t for r in remove_words(docs, "id", {"t": whitespace_tokens("body")}, StopList(table=table)).collect()}
+    assert inline == joined
+    assert joined[1] == ["cat", "dog,", "end"] and joined[2] == [] and joined[5] == ["Ünïcode"]
