@@ -27,13 +27,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlearn.functions.hashing import N_FEATURES
-from streamlearn.session import bounded_broadcast, materialize, new_work_path
+from streamlearn.session import materialize, new_work_path
 
 # Ship this module's code with the shard function so executors need no install step.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ALPHA = 1e-4
-# Weights are bounded by the hash width; above this, join by shuffle.
+# Weights are keyed by hash bucket, so a weight table holds at most the hash
+# width of rows (2^20 by default); widths up to this bound are broadcast
+# without counting, wider ones are joined by shuffle.
 MAX_BROADCAST_WEIGHTS = 1 << 21
 ROWS_PER_SHARD = 5_000
 
@@ -45,14 +47,24 @@ def default_t0(alpha: float = ALPHA) -> float:
     return round(alpha ** -0.75)
 
 
+def weight_side(w: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
+    """The weight table as a join side: broadcast when the hash width bounds it."""
+    return F.broadcast(w) if n_features <= MAX_BROADCAST_WEIGHTS else w
+
+
 def scores(
-    weights: DataFrame, intercept: float, features: DataFrame, ids: DataFrame, id_col: str
+    weights: DataFrame,
+    intercept: float,
+    features: DataFrame,
+    ids: DataFrame,
+    id_col: str,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
     """``ids`` with ``score`` = intercept + sum of weight * value."""
     w = weights.where(F.col("feature").isNotNull()).select("feature", "weight")
     dots = (
         features.select(id_col, "feature", "value")
-        .join(bounded_broadcast(w, MAX_BROADCAST_WEIGHTS), "feature")
+        .join(weight_side(w, n_features), "feature")
         .groupBy(id_col)
         .agg(F.sum(F.col("value") * F.col("weight")).alias("_dot"))
     )
@@ -208,7 +220,7 @@ def mix_train(
     rows = (
         docs.select(F.col(id_col).alias("doc"), F.col(order_col).alias("line_no"), "y")
         .join(features.select(F.col(id_col).alias("doc"), "feature", "value"), "doc", "left")
-        .join(bounded_broadcast(w, MAX_BROADCAST_WEIGHTS), "feature", "left")
+        .join(weight_side(w, n_features), "feature", "left")
         .withColumn("b0", F.lit(float(intercept)))
         .withColumn("_shard", F.pmod(F.xxhash64("doc"), F.lit(shards)))
     )
