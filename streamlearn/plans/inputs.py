@@ -79,9 +79,13 @@ def with_terms(docs: DataFrame, stop_words: StopList | list[str], id_col: str =
 
 
 def message_term_counts(spark: SparkSession, data_dir: str, carry: tuple[str, ...] = ("split",)) -> tuple[DataFrame, DataFrame]:
-    """(messages, term counts) for every labelled message."""
+    """(messages, term counts) for every labelled message.
+
+    The counts are written once and read back: document frequencies, the
+    vocabulary size check and the TF-IDF join all reuse them.
+    """
     stop = english_stop_words(spark, data_dir)
     messages = labelled_messages(spark, data_dir)
     part = with_terms(by_document(messages, "msg_id"), stop)
     counts = term_counts(part, "msg_id", F.col("terms"), carry=carry, partitioned=True)
-    return messages, counts
+    return messages, materialize(counts, new_work_path(spark, "term-counts"))
