@@ -223,3 +223,19 @@ def test_joined_stop_list_equals_inlined_stop_list(spark):
     joined = {r.id: r.t for r in remove_words(docs, "id", {"t": whitespace_tokens("body")}, StopList(table=table)).collect()}
     assert inline == joined
     assert joined[1] == ["cat", "dog,", "end"] and joined[2] == [] and joined[5] == ["Ünïcode"]
+
+
+def test_kmeans_distances_salted_path_equals_broadcast_path(spark, monkeypatch):
+    vectors = spark.createDataFrame(
+        [(i, t, 1.0 / (1 + i % 3)) for i in range(40) for t in (["common", f"t{i % 5}"] if i % 4 else ["common"])],
+        "id long, term string, weight double",
+    )
+    ids = vectors.select("id").distinct()
+    centres = spark.createDataFrame(
+        [(0, "common", 0.5), (0, "t1", 0.2), (1, "t2", 0.7), (1, "common", 0.1)], "cluster int, term string, value double"
+    )
+    plain = {(r.id, r.cluster): r.distance for r in km.squared_distances(vectors, ids, centres, "id", [0, 1]).collect()}
+    monkeypatch.setattr(km, "MAX_BROADCAST_CENTRE_ROWS", 0)
+    salted = {(r.id, r.cluster): r.distance for r in km.squared_distances(vectors, ids, centres, "id", [0, 1]).collect()}
+    assert salted.keys() == plain.keys()
+    assert all(salted[k] == pytest.approx(v) for k, v in plain.items())
