@@ -10,6 +10,7 @@ from collections import defaultdict
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from streamlearn.plans import clusters, features, ingest, replay, text
 from streamlearn.plans.reference_sql import reference_sql
@@ -397,3 +398,52 @@ def test_murmur_features_match_python_hashing(spark, sf001):
     got = {(r.msg_id, r.field, r.feature): r.value for r in features.murmur_hash_features(spark, sf001).collect()}
     assert got.keys() == want.keys()
     assert all(got[k] == pytest.approx(v, rel=1e-12) for k, v in want.items())
+
+
+def test_stream_evaluation_matches_batch_scoring(spark, sf001):
+    import math
+
+    from streamlearn.functions.labels import CLASSES
+    from streamlearn.operators import linear
+    from streamlearn.operators import naive_bayes as nb
+    from streamlearn.operators.features import hash_features
+    from streamlearn.operators.metrics import evaluation_report
+    from streamlearn.plans import classifiers
+    from streamlearn.plans.inputs import clean_token_columns, english_stop_words, message_features
+    from streamlearn.streaming import jobs as stream_jobs
+
+    # Test records parsed with Python's json; labels normalised, missing text as ''.
+    records = []
+    for env_id, (topic, seq, value) in _python_envelopes(sf001).items():
+        reason, obj = _python_reason(value)
+        if topic != "spam-test" or reason in ("not_json", "missing_array"):
+            continue
+        cols = [obj["feature0"], obj["feature1"], obj["feature2"]]
+        for pos in range(max(len(c) for c in cols)):
+            subj, body, label = (c[pos] if pos < len(c) else None for c in cols)
+            norm = lambda v: "" if v is None or (isinstance(v, float) and math.isnan(v)) or v in ("NaN", '"NaN"') else str(v)
+            lab = None if label is None or (isinstance(label, float) and math.isnan(label)) else str(label).strip().lower()
+            lab = {"0": "spam", "1": "ham", "spam": "spam", "ham": "ham"}.get(lab)
+            if lab is not None:
+                records.append((f"{env_id}:{pos}", env_id, norm(subj), norm(body), lab))
+    docs = spark.createDataFrame(records, "rid string, env_id long, subject string, body string, label string")
+    stop = english_stop_words(spark, sf001)
+    feats = hash_features(
+        clean_token_columns(docs, stop, id_col="rid"), "rid",
+        {"subject": F.col("subject_tokens"), "body": F.col("body_tokens")},
+    )
+    messages, train_feats = message_features(spark, sf001, fields=("body",))
+    train = messages.where(F.col("split") == "train")
+    model = nb.fit(train_feats.where(F.col("split") == "train"), train)
+    ids = docs.select("rid", "env_id", "label")
+    parts = [nb.predict(model, feats.where(F.col("field") == "body"), ids, "rid", list(CLASSES))
+             .select(F.lit("gaussian").alias("model"), "env_id", "label", "prediction")]
+    for name, field in (("perceptron", "subject"), ("sgd", "body")):
+        w, b = classifiers.stored_model(spark, sf001, name)
+        parts.append(linear.predict_sign(linear.scores(w, b, feats.where(F.col("field") == field), ids, "rid"))
+                     .select(F.lit(name).alias("model"), "env_id", "label", "prediction"))
+    want = {(r.model, r.env_id): (r.n, r.tp, r.fp, r.fn, r.tn)
+            for r in evaluation_report(parts[0].unionByName(parts[1]).unionByName(parts[2]), by=["model", "env_id"]).collect()}
+    got = {(r.model, r.env_id): (r.n_rows, r.tp, r.fp, r.fn, r.tn)
+           for r in stream_jobs.stream_evaluate_classifiers(spark, sf001).collect()}
+    assert got == want
