@@ -101,6 +101,8 @@ def minibatch_train(
     n = docs.count()
     weights = spark.createDataFrame([], "feature bigint, weight double")
     b = 0.0
+    if n == 0:
+        return weights, b
     feats = features.select(id_col, "feature", "value")
     run = new_work_path(spark, f"{rule}-minibatch")
     threshold = 0.0 if rule == "perceptron" else 1.0

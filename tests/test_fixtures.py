@@ -239,3 +239,12 @@ def test_kmeans_distances_salted_path_equals_broadcast_path(spark, monkeypatch):
     salted = {(r.id, r.cluster): r.distance for r in km.squared_distances(vectors, ids, centres, "id", [0, 1]).collect()}
     assert salted.keys() == plain.keys()
     assert all(salted[k] == pytest.approx(v) for k, v in plain.items())
+
+
+def test_linear_training_on_no_rows(spark):
+    feats = spark.createDataFrame([], "id long, feature long, value double")
+    docs = spark.createDataFrame([], "id long, line_no long, y double")
+    w, b = linear.minibatch_train(feats, docs, "id", "sgd", epochs=2)
+    assert w.count() == 0 and b == 0.0
+    w, b, t = linear.mix_train(feats, docs, "id", "line_no", "perceptron")
+    assert w.count() == 0 and b == 0.0 and t == 1
