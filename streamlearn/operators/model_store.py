@@ -20,6 +20,7 @@ replayed micro-batch idempotent.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -39,6 +40,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("rows", T.LongType()),
         T.StructField("steps", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("params", T.StringType()),
     ]
 )
 
@@ -82,10 +84,11 @@ class VersionedStore:
         row = self.manifests().orderBy(F.col("version").desc()).limit(1).collect()
         return row[0].asDict() if row else None
 
-    def _write_manifests(self, rows: list[tuple]) -> None:
+    def _write_manifests(self, rows: list[tuple], params: dict | None = None) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        text = json.dumps(params, sort_keys=True) if params else None
         df = self.spark.createDataFrame(
-            [(*r, now) for r in rows], MANIFEST_SCHEMA
+            [(*r, now, text) for r in rows], MANIFEST_SCHEMA
         )
         # Overwrite only the versions written here.
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
@@ -101,10 +104,15 @@ class VersionedStore:
         source: str | None = None,
         rows: int | None = None,
         steps: int | None = None,
+        params: dict | None = None,
     ) -> int:
-        """Write one version's rows, then its manifest."""
+        """Write one version's rows, then its manifest.
+
+        ``params`` records how the model's features were made (field,
+        analyzer, hash, width), so a scoring job can check it builds the same.
+        """
         df.write.mode("overwrite").parquet(f"{self.data_path}/version={version}")
-        self._write_manifests([(version, kind, last_batch, source, rows, steps)])
+        self._write_manifests([(version, kind, last_batch, source, rows, steps)], params)
         return version
 
     def commit_deltas(self, deltas: DataFrame, version_col: str, manifests: DataFrame) -> None:
@@ -131,6 +139,7 @@ class VersionedStore:
             F.col("rows").cast("bigint"),
             F.lit(None).cast("bigint").alias("steps"),
             F.lit(now).cast("timestamp").alias("committed_at"),
+            F.lit(None).cast("string").alias("params"),
         )
         rows.write.mode("overwrite").parquet(f"{self.root}/manifest_blocks/{block}")
 

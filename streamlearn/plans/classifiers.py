@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamlearn.functions.hashing import N_FEATURES
 from streamlearn.functions.labels import CLASSES, label_sign
 from streamlearn.operators import linear
 from streamlearn.operators import naive_bayes as nb
@@ -95,7 +96,11 @@ def train_linear(
         w, b, t = linear.mix_train(
             train_feats, train, "msg_id", "line_no", rule, weights=w, intercept=b, t=t, shards=shards
         )
-        store.commit(linear.weights_with_intercept(w, b), version=epoch + 1, steps=t - 1)
+        store.commit(
+            linear.weights_with_intercept(w, b), version=epoch + 1, steps=t - 1,
+            params={"model": rule, "field": MODEL_FIELDS[rule], "analyzer": "clean", "hash": "md5",
+                    "n_features": N_FEATURES, "mode": "mix"},
+        )
     return docs, feats, store.load(epochs) if epochs else None, b
 
 

@@ -248,3 +248,24 @@ def test_linear_training_on_no_rows(spark):
     assert w.count() == 0 and b == 0.0
     w, b, t = linear.mix_train(feats, docs, "id", "line_no", "perceptron")
     assert w.count() == 0 and b == 0.0 and t == 1
+
+
+def test_model_store_versions_and_manifests(spark):
+    import json as _json
+    import tempfile
+
+    from streamlearn.operators.model_store import VersionedStore
+
+    store = VersionedStore(spark, tempfile.mkdtemp(prefix="run-store-", dir="/tmp"))
+    assert store.latest() is None
+    w = spark.createDataFrame([(1, 0.5)], "feature long, weight double")
+    store.commit(w, 1, steps=3, params={"hash": "md5", "n_features": 1048576})
+    store.commit(w.withColumn("weight", w.weight * 2), 2, steps=5)
+    latest = store.latest()
+    assert latest["version"] == 2 and latest["steps"] == 5
+    first = store.manifests().where("version = 1").first()
+    assert _json.loads(first.params) == {"hash": "md5", "n_features": 1048576}
+    assert store.load(1).first().weight == 0.5
+    # Re-committing a version replaces it rather than adding rows.
+    store.commit(w, 2, steps=5)
+    assert store.load(2).count() == 1 and store.manifests().count() == 2
