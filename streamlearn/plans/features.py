@@ -19,13 +19,13 @@ from streamlearn.plans.inputs import (
 
 def hash_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit-length signed MD5-hashed clean tokens of subject and body."""
-    _, feats = message_features(spark, data_dir, carry=())
+    _, feats = message_features(spark, data_dir, carry=(), reuse=False)
     return feats
 
 
 def murmur_hash_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``hash_features`` with signed 32-bit MurmurHash3 buckets."""
-    _, feats = message_features(spark, data_dir, hash_name="murmur3", carry=())
+    _, feats = message_features(spark, data_dir, hash_name="murmur3", carry=(), reuse=False)
     return feats
 
 
@@ -46,7 +46,7 @@ def hash_bucket_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each TF-IDF term in each labelled message's body."""
-    _, counts = message_term_counts(spark, data_dir, carry=())
+    _, counts = message_term_counts(spark, data_dir, carry=(), reuse=False)
     return counts
 
 

@@ -52,12 +52,14 @@ def message_features(
     hash_name: str = "md5",
     carry: tuple[str, ...] = ("split", "label"),
     analyzer="clean",
+    reuse: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """(messages, hashed features) for the chosen fields of every message.
 
-    The feature table is written once to the work folder and read back: model
-    fitting, the variance floor, the broadcast size check and scoring all
-    reuse it, and tokenizing the corpus once is the expensive part.
+    With ``reuse`` the feature table is written once to the work folder and
+    read back: model fitting, the variance floor, the broadcast size check
+    and scoring all reuse it, and tokenizing the corpus once is the expensive
+    part. A caller that reads the features once passes ``reuse=False``.
     """
     stop = english_stop_words(spark, data_dir)
     messages = labelled_messages(spark, data_dir)
@@ -70,7 +72,7 @@ def message_features(
         carry=carry,
         partitioned=True,
     )
-    return messages, materialize(feats, new_work_path(spark, "features"))
+    return messages, (materialize(feats, new_work_path(spark, "features")) if reuse else feats)
 
 
 def with_terms(docs: DataFrame, stop_words: StopList | list[str], id_col: str = "msg_id") -> DataFrame:
@@ -78,14 +80,16 @@ def with_terms(docs: DataFrame, stop_words: StopList | list[str], id_col: str =
     return remove_words(docs, id_col, {"terms": word_tokens("body")}, stop_words)
 
 
-def message_term_counts(spark: SparkSession, data_dir: str, carry: tuple[str, ...] = ("split",)) -> tuple[DataFrame, DataFrame]:
+def message_term_counts(
+    spark: SparkSession, data_dir: str, carry: tuple[str, ...] = ("split",), reuse: bool = True
+) -> tuple[DataFrame, DataFrame]:
     """(messages, term counts) for every labelled message.
 
-    The counts are written once and read back: document frequencies, the
-    vocabulary size check and the TF-IDF join all reuse them.
+    With ``reuse`` the counts are written once and read back: document
+    frequencies, the vocabulary size check and the TF-IDF join all reuse them.
     """
     stop = english_stop_words(spark, data_dir)
     messages = labelled_messages(spark, data_dir)
     part = with_terms(by_document(messages, "msg_id"), stop)
     counts = term_counts(part, "msg_id", F.col("terms"), carry=carry, partitioned=True)
-    return messages, materialize(counts, new_work_path(spark, "term-counts"))
+    return messages, (materialize(counts, new_work_path(spark, "term-counts")) if reuse else counts)
