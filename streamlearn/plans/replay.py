@@ -10,7 +10,6 @@ from streamlearn.operators.batching import (
     filter_short_batches as filter_short_batches_op,
 )
 from streamlearn.operators.envelopes import (
-    JSON_KEEP_NULLS,
     columnar_envelope,
     grouped_columnar,
     in_row_batches,
