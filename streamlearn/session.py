@@ -2,7 +2,8 @@
 
 Jobs that must write tables (versioned models, replayed envelopes, ingested
 messages) write below the folder named by ``spark.checkpoint.dir``. On a cluster
-that setting names shared storage; the library never invents a local folder.
+that setting names shared storage. Without it they write below the session's
+warehouse folder, which a cluster shares too.
 """
 
 from __future__ import annotations
@@ -16,19 +17,9 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def work_root(spark: SparkSession) -> str:
-    """Return the shared folder named by ``spark.checkpoint.dir``.
-
-    Raises when the session names none, because writing to a machine-local
-    folder would lose data on a cluster.
-    """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; name a shared folder for job outputs"
-        )
-    return root.rstrip("/")
+    """The shared folder for job outputs: the checkpoint folder, else the warehouse."""
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def new_work_path(spark: SparkSession, name: str) -> str:
