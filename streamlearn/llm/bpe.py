@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD_END = "\ue000"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 CACHED_PAIRS = 1_000_000
 _SPLITS_ONLY_IN_PYTHON = regex.compile("[\x1c-\x1f]")
 
