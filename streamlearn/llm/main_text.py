@@ -52,6 +52,7 @@ class Element:
     names: str = ""
     content: list[str] = field(default_factory=list)
     in_article: bool = False
+    holds_article: bool = False
     dropped: bool = False
     key: int = 0
 
@@ -64,7 +65,9 @@ class Element:
 
     def may_be_template(self) -> bool:
         """Whether the element goes if the site repeats it."""
-        return bool(self.parent and self.content) and self.tag not in INLINE and not (self.in_article and self.tag in TEXT_BLOCKS)
+        if not self.parent or not self.content or self.holds_article or self.tag in INLINE:
+            return False
+        return not (self.in_article and self.tag in TEXT_BLOCKS)
 
 
 class Page:
@@ -117,7 +120,11 @@ class Page:
         article = tag in ("article", "main")
         self.has_article |= article
         dropped = parent.dropped or tag in NOT_ARTICLE or (not article and bool(names) and bool(_OTHER_PARTS.search(names)))
-        element = Element(tag, parent, names, [], parent.in_article or article, dropped)
+        element = Element(tag, parent, names, [], parent.in_article or article, article or tag in ("html", "body"), dropped)
+        above = parent
+        while article and above and not above.holds_article:
+            above.holds_article = True
+            above = above.parent
         self.elements.append(element)
         return element
 

@@ -40,10 +40,10 @@ def text_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Non-blank lines as (place, content, n_words, line).
 
     ``place`` is the id and the line number from 0, ``line`` a 128-bit hash of the
-    content. Case, and white space around and between words, make no difference.
+    content. Case and white space at the ends make no difference.
     """
     lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "content"))
-    plain = F.trim(F.regexp_replace(F.lower("content"), r"\s\s+|[\t\r\f\x0B]", " "))
+    plain = F.lower(F.btrim("content", F.lit(" \t\r")))
     lines = lines.select(F.struct("id", "line_no").alias("place"), plain.alias("content")).where("content <> ''")
     return lines.select(
         "*",
@@ -87,6 +87,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     versions = unlike.select("*", removed).select(
         "line", "place", "removed", F.xxhash64(_without(F.col("removed"), F.col("content"), F.col("n_words"))).alias("version")
     )
+    versions = materialize(versions, f"{path}/versions")
     earliest = versions.groupBy("version").agg(F.min(F.struct("place", "removed")).alias("earliest"), F.count("*").alias("n"))
     claims = (
         versions.join(earliest.where("n > 1"), "version")
