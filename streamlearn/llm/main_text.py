@@ -22,6 +22,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamlearn.session import materialize, new_work_path
+
 RECURRING_PAGES = 5
 RECURRING_SHARE = 0.2
 
@@ -201,6 +203,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     pages = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
     kind = pages.schema["id"].dataType.simpleString()
     found = pages.mapInArrow(_element_keys, f"id {kind}, host string, key long")
+    found = materialize(found, new_work_path(pages.sparkSession, "page-elements"))
     # The row without a key counts the host's pages.
     counts = found.groupBy("host", "key").agg(F.count("*").alias("pages"))
     sizes = counts.where("key is null").select("host", F.col("pages").alias("all_pages"))
