@@ -38,6 +38,8 @@ ALPHA = 1e-4
 # without counting, wider ones are joined by shuffle.
 MAX_BROADCAST_WEIGHTS = 1 << 21
 ROWS_PER_SHARD = 5_000
+# Small tables are averaged over shards too, so that the method is the same at every size.
+LEAST_SHARDS = 8
 
 SHARD_SCHEMA = "kind string, feature bigint, value double, n bigint"
 
@@ -197,6 +199,7 @@ def mix_train(
     intercept: float = 0.0,
     t: int = 1,
     shards: int | None = None,
+    least_shards: int = LEAST_SHARDS,
     alpha: float = ALPHA,
     t0: float | None = None,
     n_features: int = N_FEATURES,
@@ -205,7 +208,8 @@ def mix_train(
 
     ``docs``: (id, order, y). Each shard runs the rule over its rows in
     ``order_col`` order starting from the given weights; its shrink factor and
-    delta are averaged by shard size. ``t`` (the SGD step counter) advances by
+    delta are averaged by shard size. Without ``shards`` there are ``least_shards``,
+    or more where a shard would get over ``ROWS_PER_SHARD`` rows. ``t`` (the SGD step counter) advances by
     the largest shard's row count.
     """
     spark = features.sparkSession
@@ -215,7 +219,7 @@ def mix_train(
     if n == 0:
         return (weights if weights is not None else spark.createDataFrame([], "feature bigint, weight double")), intercept, t
     if shards is None:
-        shards = max(1, math.ceil(n / ROWS_PER_SHARD))
+        shards = max(least_shards, math.ceil(n / ROWS_PER_SHARD))
     if weights is None:
         weights = spark.createDataFrame([], "feature bigint, weight double")
     w = weights.where(F.col("feature").isNotNull()).select("feature", F.col("weight").alias("w0"))

@@ -23,11 +23,11 @@ import datetime as dt
 import json
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streamlearn.session import read_if_present
 from streamlearn.operators.ordinal import ordinal_within
 
 MANIFEST_SCHEMA = T.StructType(
@@ -58,11 +58,7 @@ class VersionedStore:
         return f"{self.root}/manifests"
 
     def _read(self, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-        try:
-            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-            return reader.parquet(path)
-        except AnalysisException:
-            return None
+        return read_if_present(self.spark, path, schema)
 
     def manifests(self) -> DataFrame:
         """Committed versions, one row each."""
@@ -123,7 +119,7 @@ class VersionedStore:
         """
         block = uuid.uuid4().hex[:12]
         (
-            deltas.withColumnRenamed(version_col, "version")
+            deltas.withColumnRenamed(version_col, "version").withColumn("block", F.lit(block))
             .repartitionByRange("version")
             .sortWithinPartitions("version")
             .write.mode("overwrite")
@@ -134,7 +130,7 @@ class VersionedStore:
             F.col("version").cast("bigint"),
             F.lit("delta").alias("kind"),
             F.col("last_batch").cast("bigint"),
-            F.lit(None).cast("string").alias("source"),
+            F.lit(block).alias("source"),
             F.col("rows").cast("bigint"),
             F.lit(None).cast("bigint").alias("steps"),
             F.lit(now).cast("timestamp").alias("committed_at"),
@@ -142,9 +138,16 @@ class VersionedStore:
         )
         rows.write.mode("overwrite").parquet(f"{self.root}/manifest_blocks/{block}")
 
-    def load(self, version: int) -> DataFrame:
-        """The rows of one committed version."""
-        return self.spark.read.parquet(f"{self.data_path}/version={version}")
+    def load(self, version: int, keys: tuple[str, ...] = ()) -> DataFrame:
+        """The rows of one committed version.
+
+        A version stored as a delta is the sum of all deltas up to it; ``keys``
+        names the columns that tell its rows apart.
+        """
+        if not keys:
+            return self.spark.read.parquet(f"{self.data_path}/version={version}")
+        rows = self.committed_rows(version).drop("version")
+        return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in keys))
 
     def committed_rows(self, upto: int | None = None) -> DataFrame:
         """Rows of every committed version up to ``upto``, with ``version``.
@@ -154,13 +157,14 @@ class VersionedStore:
         execution when small.
         """
         parts = []
-        try:
-            parts.append(self.spark.read.option("basePath", self.data_path).parquet(self.data_path))
-        except AnalysisException:
-            pass
+        snapshots = self._read(self.data_path)
+        if snapshots is not None:
+            parts.append(snapshots)
         blocks = self._read(f"{self.root}/delta_blocks/*")
         if blocks is not None:
-            parts.append(blocks)
+            # A block whose manifests were never written is a run that stopped halfway.
+            named = self.manifests().select("version", F.col("source").alias("block"))
+            parts.append(blocks.join(named, ["version", "block"], "left_semi").drop("block"))
         if not parts:
             raise FileNotFoundError(f"no versions stored below {self.root}")
         data = parts[0]

@@ -95,6 +95,11 @@ def class_totals(model: DataFrame) -> dict[str, int]:
     return {r["label"]: r["n_docs"] for r in model.select("label", "n_docs").distinct().collect()}
 
 
+def class_sizes(docs: DataFrame, label_col: str = "label") -> dict[str, int]:
+    """Training documents per class, those without features included (a few rows)."""
+    return {r["label"]: r["n_docs"] for r in class_counts(docs, label_col).collect()}
+
+
 def epsilon(model: DataFrame, n: int | None = None) -> float:
     """1e-9 x the largest variance of one feature with all classes pooled."""
     if n is None:
@@ -117,22 +122,25 @@ def predict(
     id_col: str,
     classes: list[str],
     eps: float | None = None,
+    sizes: dict[str, int] | None = None,
 ) -> DataFrame:
     """Class with the highest joint log-likelihood for every row of ``ids``.
 
     ``model``: output of ``fit``; ``features``: (id, feature, value); ``ids``:
     the documents to score (featureless ones get the class constant alone).
+    ``sizes`` is the result of ``class_sizes``; without it, classes of which no
+    training document has a feature are unknown.
     ``classes`` is the sorted class list (bounded, a parameter); ties go to
     the first. Returns ``ids`` with ``prediction``.
     """
     # One row per class: the class totals are a handful of values.
-    totals = class_totals(model)
+    totals = class_totals(model) if sizes is None else sizes
     n_total = sum(totals.values())
     if eps is None:
         eps = epsilon(model, n_total)
     spark = model.sparkSession
     priors = spark.createDataFrame(
-        [(c, math.log(n / n_total)) for c, n in totals.items() if n], "label string, log_prior double"
+        [(c, math.log(totals[c] / n_total) if totals.get(c) else -math.inf) for c in classes], "label string, log_prior double"
     )
     seen = model.select("feature").distinct()
     grid = (
@@ -148,9 +156,7 @@ def predict(
     const = grid.groupBy("label").agg(
         (-0.5 * F.sum(F.log(F.lit(2 * math.pi) * F.col("v")) + F.col("m") * F.col("m") / F.col("v"))).alias("k")
     )
-    const = const.join(F.broadcast(priors), "label", "left").select(
-        "label", (F.coalesce("log_prior", F.lit(float("-inf"))) + F.col("k")).alias("k")
-    )
+    const = priors.join(const, "label", "left").select("label", (F.col("log_prior") + F.coalesce("k", F.lit(0.0))).alias("k"))
     x = F.col("value")
     # The grid has at most classes x (model rows) rows; a stored model counts
     # from file metadata, so the bound costs no pass over the data.

@@ -208,10 +208,10 @@ def _test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     train = messages.where(F.col("split") == "train")
     model = materialize(nb.fit(body.where(F.col("split") == "train"), train), new_work_path(spark, "naive-bayes-model"))
     test = messages.where(F.col("split") == "test").select("msg_id", "label")
-    gaussian = nb.predict(model, body.where(F.col("split") == "test"), test, "msg_id", list(CLASSES))
+    gaussian = nb.predict(model, body.where(F.col("split") == "test"), test, "msg_id", list(CLASSES), sizes=nb.class_sizes(train))
     parts = [gaussian.select(F.lit("gaussian").alias("model"), "msg_id", "label", "prediction")]
     for name in ("perceptron", "sgd"):
-        pred = _predict_stored(spark, data_dir, name, feats).where(F.col("split") == "test")
+        pred = _predict_stored(spark, data_dir, name, feats.where(F.col("split") == "test")).where(F.col("split") == "test")
         parts.append(pred.select(F.lit(name).alias("model"), "msg_id", "label", "prediction"))
     out = parts[0]
     for p in parts[1:]:

@@ -23,20 +23,21 @@ def _body_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 def naive_bayes_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moments per class and hashed body feature over all training messages."""
-    messages, feats = _body_features(spark, data_dir)
+    messages, feats = message_features(spark, data_dir, fields=("body",), reuse=False)
     train = messages.where(F.col("split") == "train")
     return nb.fit(feats.where(F.col("split") == "train"), train)
 
 
 def _predict(spark: SparkSession, messages: DataFrame, feats: DataFrame) -> DataFrame:
     """Fit on training rows and predict every test row: (msg_id, label, prediction)."""
+    train = messages.where(F.col("split") == "train")
     model = materialize(
-        nb.fit(feats.where(F.col("split") == "train"), messages.where(F.col("split") == "train")),
+        nb.fit(feats.where(F.col("split") == "train"), train),
         new_work_path(spark, "naive-bayes-model"),
     )
     test = messages.where(F.col("split") == "test").select("msg_id", "label")
     test_feats = feats.where(F.col("split") == "test")
-    return nb.predict(model, test_feats, test, "msg_id", list(CLASSES)).select(
+    return nb.predict(model, test_feats, test, "msg_id", list(CLASSES), sizes=nb.class_sizes(train)).select(
         "msg_id", "label", "prediction"
     )
 
@@ -97,7 +98,5 @@ def naive_bayes_partial_fit(spark: SparkSession, data_dir: str, batch_size: int
     ).withColumn("last_batch", F.col("version"))
     store = VersionedStore(spark, new_work_path(spark, "naive-bayes"))
     store.commit_deltas(counts.unionByName(sums), "batch_no", manifests)
-    state = store.committed_rows().groupBy("label", "feature").agg(
-        F.sum("n_docs").alias("n_docs"), F.sum("sum_x").alias("sum_x"), F.sum("sum_x2").alias("sum_x2")
-    )
-    return nb.state_moments(state)
+    latest = manifests.agg(F.max("version")).first()[0]
+    return nb.state_moments(store.load(latest or 0, keys=("label", "feature")))

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -27,6 +29,20 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/streamlearn/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was written there yet.
+
+    Any other failure to read it is raised: it must not pass for an empty table.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and read it back.
 

@@ -41,11 +41,3 @@ def load_stop_list(stop_words: DataFrame, lang: str = "en", max_inline: int = MA
     if len(rows) <= max_inline:
         return StopList(words=tuple(sorted(r.word for r in rows)))
     return StopList(table=table)
-
-
-def stop_word_list(stop_words: DataFrame, lang: str = "en") -> list[str]:
-    """The stop list as Python strings; raises when it is too large to inline."""
-    stop = load_stop_list(stop_words, lang)
-    if stop.words is None:
-        raise ValueError(f"stop list for {lang!r} exceeds {MAX_INLINE_STOP_WORDS} words")
-    return list(stop.words)

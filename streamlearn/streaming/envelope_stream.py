@@ -32,6 +32,18 @@ def envelope_stream(
     )
 
 
+def envelope_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The envelope table of a data folder as a stream, one file per micro-batch.
+
+    A table is a folder of part files, or a single file, which can only be read
+    as one of the files next to it.
+    """
+    table = f"{data_dir.rstrip('/')}/envelopes.parquet"
+    files = spark.read.schema(env.ENVELOPE_TABLE_SCHEMA).parquet(table).inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith("/envelopes.parquet")
+    return envelope_stream(spark, data_dir, "envelopes.parquet") if single else envelope_stream(spark, table)
+
+
 def run_micro_batches(
     stream: DataFrame,
     process: Callable[[DataFrame, int, str], None],
