@@ -3,7 +3,8 @@
 The texts are range-partitioned at sampled splitters and sorted, which puts
 equal texts next to each other; neighbours are compared in full. One text may
 make up much of the corpus, so a text that occurs very often is cut into slices
-of bounded size. Slices are sorted like texts of their own, and only their
+of bounded size. The splitters are samples of the texts' first characters and a
+hash, not of whole texts, which would fill the driver. Slices are sorted like texts of their own, and only their
 results, one row each, are merged afterwards.
 """
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from streamlearn.session import materialize, new_work_path
 
 SLICE_ROWS = 1_000
+SPLITTER_CHARS = 32
 MOST_FREQUENT_TEXTS = 100_000
 """At most so many texts can be frequent, which bounds the broadcast list of them."""
 
@@ -66,16 +68,21 @@ def _sliced(docs: DataFrame) -> DataFrame:
     return (
         docs.withColumn("text_hash", text_hash)
         .join(F.broadcast(often), "text_hash", "left")
-        .select("id", "text", slices.alias("slices"), F.pmod(F.xxhash64("id"), slices).alias("slice"))
+        .select("id", "text", "text_hash", slices.alias("slices"), F.pmod(F.xxhash64("id"), slices).alias("slice"))
     )
 
 
 def _sorted_runs(docs: DataFrame) -> DataFrame:
-    """Sort by text and slice and number each run of equal neighbours from its largest id."""
-    run = Window.partitionBy("text", "slice")
+    """Sort by text and slice and number each run of equal neighbours from its largest id.
+
+    The hash after the first characters only spreads different texts that start alike.
+    """
+    splitter = ["start", "text_hash", "slice"]
+    run = Window.partitionBy(*splitter, "text")
     place = F.row_number().over(run.orderBy(F.desc_nulls_last("id")))
     return (
-        docs.repartitionByRange("text", "slice")
+        docs.withColumn("start", F.substring("text", 1, SPLITTER_CHARS))
+        .repartitionByRange(*splitter)
         .select(
             "*",
             place.alias("place"),
