@@ -27,7 +27,7 @@ GRAM_WORDS = 5
 RANGE_BYTES = 64_000_000
 """Text whose hashes one task compares."""
 _SENT = "part int, settled boolean, ids binary, hashes binary"
-_ID = "id long, hashes binary"
+_SENT_TYPES = pa.schema([("part", pa.int32()), ("settled", pa.bool_()), ("ids", pa.binary()), ("hashes", pa.binary())])
 
 
 def _distinct(ids: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,12 +65,11 @@ def _send(ids: np.ndarray, hashes: np.ndarray, first_too: bool, parts: int) -> p
     ids, hashes = _distinct(ids, hashes)
     repeated, first = _compare(ids, hashes, first_too)
     rows = [*_by_part(ids[first], hashes[first], False, parts), *_by_part(ids[repeated], hashes[repeated], True, parts)]
-    types = [("part", pa.int32()), ("settled", pa.bool_()), ("ids", pa.binary()), ("hashes", pa.binary())]
-    return pa.RecordBatch.from_pylist(rows, pa.schema(types))
+    return pa.RecordBatch.from_pylist(rows, _SENT_TYPES)
 
 
-def _met(first_too: bool):
-    """Compare all hashes of one range; returns the repeated ones by document."""
+def _met(first_too: bool, parts: int):
+    """Compare all hashes of one range; returns the repeated ones by range of documents."""
 
     def run(table: pa.Table) -> pa.Table:
         settled = np.array(table["settled"].to_pylist(), bool)
@@ -82,18 +81,24 @@ def _met(first_too: bool):
         repeated, _ = _compare(open_ids, open_hashes, first_too)
         all_ids = np.concatenate([open_ids[repeated], pick(ids, True)])
         all_hashes = np.concatenate([open_hashes[repeated], pick(hashes, True)])
-        order = np.argsort(all_ids, kind="stable")
-        all_ids, all_hashes = all_ids[order], all_hashes[order]
-        docs, starts = np.unique(all_ids, return_index=True)
-        lists = [x.tobytes() for x in np.split(all_hashes, starts[1:])] if len(docs) else []
-        return pa.table({"id": pa.array(docs), "hashes": pa.array(lists, pa.binary())})
+        return pa.Table.from_pylist([*_by_part(all_ids, all_hashes, True, parts)], _SENT_TYPES)
 
     return run
 
 
+def _by_document(table: pa.Table) -> pa.Table:
+    """All hashes found for the documents of one range, one row per document."""
+    ids = np.frombuffer(b"".join(table["ids"].to_pylist()), np.int64)
+    hashes = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint64)
+    order = np.argsort(ids, kind="stable")
+    docs, starts = np.unique(ids[order], return_index=True)
+    lists = [x.tobytes() for x in np.split(hashes[order], starts[1:])]
+    return pa.table({"id": pa.array(docs), "hashes": pa.array(lists, pa.binary())})
+
+
 def _listed(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers and hashes of a column of hash lists."""
-    lists = [np.frombuffer(b"".join(x or ()), np.uint64) for x in column.to_pylist()]
+    lists = [np.frombuffer(x or b"", np.uint64) for x in column.to_pylist()]
     return np.repeat(np.arange(len(lists)), [len(x) for x in lists]), np.concatenate([np.zeros(0, np.uint64), *lists])
 
 
@@ -159,8 +164,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             )
 
     def listed(sent: DataFrame, first_too: bool) -> DataFrame:
-        found = sent.groupBy("part").applyInArrow(_met(first_too), _ID)
-        found = found.groupBy("id").agg(F.collect_list("hashes").alias("hashes"))
+        found = sent.groupBy("part").applyInArrow(_met(first_too, parts), _SENT)
+        found = found.groupBy("part").applyInArrow(_by_document, "id long, hashes binary")
         return found.withColumn("id", F.nullif("id", F.lit(np.iinfo(np.int64).min)))
 
     def with_lists(lists: DataFrame, how: str) -> DataFrame:
