@@ -3,13 +3,14 @@
 ``md5`` (the default) is built from Spark's ``md5`` and stays in the JVM.
 ``murmur3`` reproduces signed 32-bit MurmurHash3 (x86, seed 0) for bucket-exact
 compatibility with models hashed that way; it runs as an Arrow-batched pandas
-UDF with a per-worker memo, since hot tokens repeat.
+UDF that hashes the distinct tokens of a batch together.
 """
 
 from __future__ import annotations
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -39,56 +40,48 @@ def sign_of(h: Column) -> Column:
     return F.when(h >= 0, F.lit(1)).otherwise(F.lit(-1))
 
 
-def murmur3_32(data: bytes, seed: int = 0) -> int:
-    """Signed MurmurHash3 x86 32-bit of ``data``."""
-    c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
-    h = seed & mask
-    n = len(data)
-    end = n - n % 4
-    for i in range(0, end, 4):
-        k = int.from_bytes(data[i : i + 4], "little")
-        k = (k * c1) & mask
-        k = ((k << 15) | (k >> 17)) & mask
-        k = (k * c2) & mask
-        h ^= k
-        h = ((h << 13) | (h >> 19)) & mask
-        h = (h * 5 + 0xE6546B64) & mask
-    k = 0
-    tail = n - end
-    if tail == 3:
-        k ^= data[end + 2] << 16
-    if tail >= 2:
-        k ^= data[end + 1] << 8
-    if tail >= 1:
-        k ^= data[end]
-        k = (k * c1) & mask
-        k = ((k << 15) | (k >> 17)) & mask
-        k = (k * c2) & mask
-        h ^= k
-    h ^= n
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & mask
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & mask
-    h ^= h >> 16
-    return h - _TWO_32 if h & 0x80000000 else h
+def _scramble(block: np.ndarray) -> np.ndarray:
+    block = block * np.uint32(0xCC9E2D51)
+    return (block << 15 | block >> 17) * np.uint32(0x1B873593)
+
+
+def murmur3_32(tokens: list[bytes]) -> np.ndarray:
+    """Signed MurmurHash3 (x86, 32-bit, seed 0) of every token, as 64-bit integers.
+
+    All tokens advance together, one four-byte block at a time.
+    """
+    size = np.fromiter(map(len, tokens), dtype=np.int64, count=len(tokens))
+    start = np.cumsum(size) - size
+    data = np.frombuffer(b"".join(tokens) + bytes(4), dtype=np.uint8).astype(np.uint32)
+    blocks = data[:-3] | data[1:-2] << 8 | data[2:-1] << 16 | data[3:] << 24
+    h = np.zeros(len(tokens), dtype=np.uint32)
+    at, longer = 0, np.flatnonzero(size >= 4)
+    while len(longer):
+        mixed = h[longer] ^ _scramble(blocks[start[longer] + at])
+        h[longer] = (mixed << 13 | mixed >> 19) * np.uint32(5) + np.uint32(0xE6546B64)
+        at += 4
+        longer = longer[size[longer] >= at + 4]
+    rest = size % 4
+    h ^= _scramble(blocks[start + size - rest] & ((1 << 8 * rest) - 1).astype(np.uint32))
+    h ^= size.astype(np.uint32)
+    h = (h ^ h >> 16) * np.uint32(0x85EBCA6B)
+    h = (h ^ h >> 13) * np.uint32(0xC2B2AE35)
+    return (h ^ h >> 16).view(np.int32).astype(np.int64)
 
 
 @F.pandas_udf(T.ArrayType(T.LongType()))
 def murmur3_hashes(tokens: pd.Series) -> pd.Series:
     """Signed MurmurHash3 of every token of each array, as BIGINTs.
 
-    Hashes are memoised per Arrow batch: frequent tokens are hashed once.
+    Each distinct token of an Arrow batch is hashed once.
     """
-    memo: dict[str, int] = {}
-
-    def one(t: str) -> int:
-        h = memo.get(t)
-        if h is None:
-            h = memo[t] = murmur3_32(t.encode("utf-8"))
-        return h
-
-    return tokens.map(lambda arr: None if arr is None else [one(t) for t in arr])
+    flat = tokens.explode().dropna()
+    codes, distinct = pd.factorize(flat)
+    hashes = murmur3_32([token.encode("utf-8") for token in distinct])[codes]
+    ends = np.cumsum([0 if row is None else len(row) for row in tokens])
+    return pd.Series(
+        [None if row is None else hashes[end - len(row) : end] for row, end in zip(tokens, ends)], index=tokens.index, dtype=object
+    )
 
 
 def token_hashes(tokens: Column, hash_name: str = "md5") -> Column:

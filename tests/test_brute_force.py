@@ -389,7 +389,7 @@ def test_murmur_features_match_python_hashing(spark, sf001):
         for field, tokens in (("subject", subject), ("body", body)):
             sums = defaultdict(int)
             for t in tokens:
-                h = murmur3_32(t.encode("utf-8"))
+                h = int(murmur3_32([t.encode("utf-8")])[0])
                 sums[abs(h) % 2**20] += 1 if h >= 0 else -1
             sums = {f: s for f, s in sums.items() if s != 0}
             norm = sum(s * s for s in sums.values()) ** 0.5

@@ -67,7 +67,7 @@ def test_hash_buckets(spark, token, md5_bucket, md5_sign, mm_bucket, mm_sign):
     h = md5_signed_hash(F.col("s"))
     assert one(spark, bucket_of(h), token) == md5_bucket
     assert one(spark, sign_of(h), token) == md5_sign
-    mm = murmur3_32(token.encode("utf-8"))
+    mm = int(murmur3_32([token.encode("utf-8")])[0])
     assert (abs(mm) % 2**20, 1 if mm >= 0 else -1) == (mm_bucket, mm_sign)
     arr = spark.createDataFrame([([token],)], "t array<string>").select(
         token_hashes(F.col("t"), "murmur3").alias("h")
