@@ -1,15 +1,16 @@
 """Lines that repeat an earlier line of the corpus, give or take a word.
 
-Two lines are near copies if removing at most one word from each makes them
-equal. Every line is therefore known by its deletion neighbourhood: the line
+Two lines are near copies if one word replaced, added or left out turns one into
+the other. Every line is therefore known by its deletion neighbourhood: the line
 itself and all versions with one word left out. Lines that share a version are
-joined through its hash, the claimed version is compared in full, and the
-earliest line stays. The earliest line of each version answers for all others,
-so a line that thousands of documents vary is never compared pair by pair.
+joined through its hash, the place of the word left out and the version itself are
+compared, and the earliest line stays. The earliest line of each version and place
+answers for all others, so a line that thousands of documents vary is never
+compared pair by pair.
 
 Most lines have no near copy, and listing all their versions would be wasted. An
-edit in one place leaves the first or the last words of a line alone, so only
-lines that share those with a different line are expanded.
+edit in one place leaves the first or the last half of a line alone, so only lines
+that share one of those with a different line are expanded.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ from pyspark.sql import functions as F
 
 from streamlearn.session import materialize, new_work_path
 
-EDGE_WORDS = 6
+EDGE_WORDS = (6, 12, 24, 48, 96)
+"""Numbers of words compared at each end of a line: the most that fit in it twice."""
+LEAST_WORDS = 2 * EDGE_WORDS[0]
 MOST_WORDS = 256
 """A line has as many versions as words, each as long as itself; longer lines must be equal to count as copies."""
 
@@ -36,28 +39,42 @@ def _without(at: Column, content: Column, n_words: Column) -> Column:
     )
 
 
+def _edges(content: Column, n_words: Column) -> Column:
+    """Hashes of both ends of a line.
+
+    Lines that differ by a word may be on both sides of a step in the length of
+    the ends, so the first lines above a step have the shorter ends as well.
+    """
+    def longest(n: Column) -> Column:
+        return F.coalesce(*[F.when(n >= 2 * size, size) for size in reversed(EDGE_WORDS)])
+
+    def ends(size: Column) -> Column:
+        return F.array(F.xxhash64(F.lit(0), size, _part(content, size)), F.xxhash64(F.lit(1), size, _part(content, -size)))
+
+    own, below = longest(n_words), longest(n_words - 1)
+    return F.when(below < own, F.concat(ends(own), ends(below))).otherwise(ends(own))
+
+
 def text_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Non-blank lines as (place, content, n_words, line).
 
     ``place`` is the id and the line number from 0, ``line`` a 128-bit hash of the
     content. Case and white space at the ends make no difference.
     """
-    lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "content"))
-    plain = F.lower(F.btrim("content", F.lit(" \t\r")))
-    lines = lines.select(F.struct("id", "line_no").alias("place"), plain.alias("content")).where("content <> ''")
-    return lines.select(
-        "*",
-        (F.length("content") - F.length(F.replace("content", F.lit(" "), F.lit(""))) + 1).alias("n_words"),
-        F.struct(F.xxhash64("content").alias("a"), F.xxhash64(F.lit(1), "content").alias("b")).alias("line"),
+    trimmed = F.transform(F.split(F.lower(text_col), "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
+    lines = docs.select(F.col(id_col).alias("id"), F.posexplode(trimmed).alias("line_no", "content")).where("content <> ''")
+    # Exploding a single value keeps Spark from counting the words again wherever the number is used.
+    n_words = F.explode(F.array(F.length("content") - F.length(F.replace("content", F.lit(" "), F.lit(""))) + 1))
+    return lines.select(F.struct("id", "line_no").alias("place"), "content", n_words.alias("n_words")).select(
+        "*", F.struct(F.xxhash64("content").alias("a"), F.xxhash64(F.lit(1), "content").alias("b")).alias("line")
     )
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every line that repeats an earlier one.
 
-    Lines are in order of document id and line number. Lines of
-    2 * ``EDGE_WORDS`` to ``MOST_WORDS`` words may differ by one word, others must
-    be equal.
+    Lines are in order of document id and line number. Lines of ``LEAST_WORDS`` to
+    ``MOST_WORDS`` words may differ by one word, others must be equal.
     Returns (id, ``line_no``, ``first_id``, ``first_line_no``): the line and the
     earliest one it repeats. Null and empty texts and blank lines repeat nothing;
     a null id comes before all others. Rows that repeat an id count as one
@@ -65,13 +82,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     path = new_work_path(docs.sparkSession, "repeated-lines")
     lines = text_lines(docs, id_col, text_col)
-    edges = F.when(
-        F.col("n_words").between(2 * EDGE_WORDS, MOST_WORDS),
-        F.array(
-            F.xxhash64(F.lit(0), F.substring_index("content", " ", EDGE_WORDS)),
-            F.xxhash64(F.lit(1), F.substring_index("content", " ", -EDGE_WORDS)),
-        ),
-    )
+    comparable = F.col("n_words").between(LEAST_WORDS, MOST_WORDS)
+    edges = F.when(comparable, _edges(F.col("content"), F.col("n_words")))
     placed = materialize(lines.select("place", "line", edges.alias("edges")), f"{path}/placed")
     first = placed.groupBy("line").agg(F.min("place").alias("first"), F.min("edges").alias("edges"))
     first = materialize(first, f"{path}/first")
@@ -80,7 +92,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shared = edge.groupBy("edge").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("edge")
     expand = edge.join(shared, "edge").select("line").distinct().join(first.select("line", F.col("first").alias("place")), "line")
     unlike = materialize(
-        expand.join(lines.select("place", "content", "n_words"), "place").dropDuplicates(["place"]), f"{path}/unlike"
+        expand.join(lines.where(comparable).select("place", "content", "n_words"), "place").dropDuplicates(["place"]), f"{path}/unlike"
     )
 
     removed = F.explode(F.sequence(F.lit(0), "n_words")).alias("removed")
@@ -88,12 +100,15 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "line", "place", "removed", F.xxhash64(_without(F.col("removed"), F.col("content"), F.col("n_words"))).alias("version")
     )
     versions = materialize(versions, f"{path}/versions")
-    earliest = versions.groupBy("version").agg(F.min(F.struct("place", "removed")).alias("earliest"), F.count("*").alias("n"))
+    several = versions.groupBy("version").count().where("count > 1").select("version")
+    met = materialize(versions.join(several, "version"), f"{path}/met")
+    earliest = met.groupBy("version", F.col("removed").alias("theirs")).agg(F.min("place").alias("earliest"))
+    one_edit = (F.col("removed") == F.col("theirs")) | (F.col("removed") == 0) | (F.col("theirs") == 0)
     claims = (
-        versions.join(earliest.where("n > 1"), "version")
-        .where(F.col("earliest.place") < F.col("place"))
+        met.join(earliest, "version")
+        .where(one_edit & (F.col("earliest") < F.col("place")))
         .groupBy("line", "place")
-        .agg(F.min(F.struct(F.col("earliest.place").alias("place"), F.col("earliest.removed").alias("theirs"), F.col("removed").alias("own"))).alias("claim"))
+        .agg(F.min(F.struct(F.col("earliest").alias("place"), "theirs", F.col("removed").alias("own"))).alias("claim"))
     )
     theirs = unlike.select(F.col("place").alias("at"), F.col("content").alias("their_content"), F.col("n_words").alias("their_n"))
     near = (

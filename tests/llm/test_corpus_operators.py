@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -17,7 +18,7 @@ from streamlearn.llm import bpe, katz, language, quality
 from streamlearn.llm.contamination import contaminated_passages
 from streamlearn.llm.exact_duplicates import exact_duplicates
 from streamlearn.llm.near_duplicates import near_duplicates
-from streamlearn.llm.repeated_lines import line_report, remove_lines
+from streamlearn.llm.repeated_lines import line_report, remove_lines, repeated_lines
 from streamlearn.llm.repeated_passages import repeated_passages
 
 LONG = " ".join(f"word{i * i % 997}" for i in range(3000))
@@ -141,6 +142,39 @@ def test_repeated_passages(docs: DataFrame) -> None:
         assert (found[i].n_words, found[i].n_removed) == (len(words), len(gone))
 
 
+def one_edit(a: list[str], b: list[str]) -> bool:
+    """Whether one word replaced, added or left out makes the lines equal."""
+    a, b = sorted((a, b), key=len)
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) <= 1
+    return any(a == b[:i] + b[i + 1 :] for i in range(len(b)))
+
+
+def test_repeated_lines_match_brute_force(spark: SparkSession) -> None:
+    """Made-up lines around the lengths at which more words are compared at the ends."""
+    rng = random.Random(5)
+    lines = []
+    for n in (11, 12, 13, 23, 24, 25, 47, 48, 49, 60):
+        base = [rng.choice("abcdefgh") for _ in range(n)]
+        for _ in range(12):
+            line, at = list(base), rng.randrange(n)
+            for _ in range(rng.choice((0, 1, 1, 2))):
+                edit = rng.choice(("replace", "add", "leave out"))
+                line[at : at + (edit != "add")] = [] if edit == "leave out" else [rng.choice("xyz")]
+                at = rng.randrange(len(line))
+            lines.append(line)
+    rng.shuffle(lines)
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    expected = {}
+    for i, line in enumerate(lines):
+        for j, other in enumerate(lines[:i]):
+            near = min(len(line), len(other)) >= 12 and one_edit(line, other)
+            if line == other or near:
+                expected[i] = j
+                break
+    assert {r.doc_id: r.first_id for r in repeated_lines(docs).collect()} == expected
+
+
 def test_repeated_lines(docs: DataFrame) -> None:
     report = line_report(docs)
     found = {i: r.removed_lines for i, r in by_id(report).items() if r.n_removed}
