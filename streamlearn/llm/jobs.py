@@ -79,10 +79,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a model of six sevenths of them."""
     docs = read_table(spark, data_dir, "documents")
-    model = katz.fit_katz(docs.where(id_fold(7) != 2))
-    return katz.score_texts(docs, model).select(
-        "doc_id", (id_fold(7) == 2).alias("held_out"), "n_tokens", "n_known",
-        F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    return katz.score_texts(docs, id_fold(7) != 2).select(
+        "doc_id", (id_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 
 

@@ -6,28 +6,33 @@ probability times a backoff weight that makes everything after one context sum
 to one. Counts of up to ``DISCOUNTED`` are discounted by Good-Turing estimates,
 and what that frees goes to the next lower order, at the end to unknown words.
 
-The vocabulary grows with the corpus, so its counts stay in a table on shared
-storage and rare words are looked up by a join. Two lists are small for any
-corpus, because no more than n words can each make up 1/n of all tokens: common
-words, whose counts each task gets, and frequent words, whose pairs are modelled.
+Words and pairs both grow with the corpus, so no task ever holds all counts. The
+texts are cut into blocks. Each block sends its distinct words and pairs to the
+tasks that count them, one for each range of hashes, and gets back how often the
+training texts have them. With these counts a block scores every pair that was
+seen; backoff weights, needed for the others, are looked up by a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlearn.llm.words import LOWER_ASCII, NOT_SPACE, Words, chunks
+from streamlearn.llm.words import LOWER_ASCII, NOT_SPACE, Words, chunks, mix
 from streamlearn.session import materialize, new_work_path
 
-COMMON_SHARE = 1 << 20
-FREQUENT_SHARE = 1 << 12
 DISCOUNTED = 5
+SET_ASIDE = 0.05
+"""Part of a token that each context keeps for words never seen after it, even if no count is discounted."""
+BLOCK_TOKENS = 1 << 20
+RANGE_TOKENS = 1 << 21
+"""Tokens whose words and pairs one task counts."""
+COMMON_SHARE = 1 << 20
+"""Words that make up more than 1 / COMMON_SHARE of all tokens, and so at most that many, are broadcast."""
 END = np.uint64(0x5EED)
 """Hash that stands for the end of a text, which is also what comes before a text."""
 
@@ -43,17 +48,13 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bounds, out
 
 
-def previous(all_tokens: np.ndarray) -> np.ndarray:
-    """The token before each token; a text comes after the end of another."""
-    return np.concatenate([[END], all_tokens[:-1]]) if len(all_tokens) else all_tokens
-
-
-def good_turing(count_of_counts: dict[int, int]) -> np.ndarray:
+def good_turing(count_of_counts: list[int]) -> np.ndarray:
     """Factor for each count from 0 to ``DISCOUNTED`` + 1; the last one, 1, is for all higher counts.
 
-    Where a small corpus has no usable estimate, no discount is made.
+    ``count_of_counts[r]`` says how many words or pairs were seen r times. Where a
+    small corpus has no usable estimate, no discount is made.
     """
-    n = [count_of_counts.get(r, 0) for r in range(DISCOUNTED + 2)]
+    n = count_of_counts
     factors = np.ones(DISCOUNTED + 2)
     if n[1]:
         rest = (DISCOUNTED + 1) * n[-1] / n[1]
@@ -64,165 +65,234 @@ def good_turing(count_of_counts: dict[int, int]) -> np.ndarray:
     return factors
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
-        seen, n = np.unique(tokens(chunk.column(0))[1], return_counts=True)
-        yield pa.record_batch({"word": pa.array(seen.view(np.int64)), "n": pa.array(n)})
+class Discounts:
+    """What follows from the sizes of the training texts and their counts of counts."""
 
+    def __init__(self, n_tokens: int, n_words: int, words_seen: list[int], pairs_seen: list[int]) -> None:
+        self.n_tokens, self.n_words = n_tokens, n_words
+        self.words, self.pairs = good_turing(words_seen), good_turing(pairs_seen)
+        left = sum((1 - self.words[r]) * r * words_seen[r] for r in range(1, DISCOUNTED + 1)) / max(n_tokens, 1)
+        self.unknown = left if left > 0 else 1 / (n_tokens + 1)
+        self.scale = (1 - self.unknown) / (1 - left) / max(n_tokens, 1)
 
-class Lookup:
-    """Positions of hashes in a sorted list, -1 for those not in it."""
+    def alone(self, counts: np.ndarray) -> np.ndarray:
+        """Probability of words with these counts, without context."""
+        return np.where(counts > 0, self.scale * self.words[np.minimum(counts, DISCOUNTED + 1)] * counts, self.unknown)
 
-    def __init__(self, hashes: np.ndarray) -> None:
-        self.hashes = hashes
+    def of_pair(self, counts: np.ndarray) -> np.ndarray:
+        """Discounted counts of pairs."""
+        return self.pairs[np.minimum(counts, DISCOUNTED + 1)] * counts
 
-    def __call__(self, values: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.full(len(values), -1)
-        at = np.minimum(np.searchsorted(self.hashes, values), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == values, at, -1)
 
+def pack(values: np.ndarray) -> bytes:
+    """64-bit values as bytes, the lowest bytes of all first, so that small values compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
 
-@dataclass
-class KatzModel:
-    """Counts of all words, and the probabilities of pairs of frequent ones."""
 
-    words: DataFrame
-    n_tokens: int
-    n_words: int
-    factors: np.ndarray
-    unknown: float
-    common: np.ndarray
-    common_counts: np.ndarray
-    frequent: np.ndarray
-    pairs: np.ndarray
-    """log10 P(second | first) for frequent words; a pair that was not seen has its backoff value."""
-    backoff: np.ndarray
-    """log10 backoff weight of each frequent word."""
+def unpack(data: bytes, kind: type = np.int64) -> np.ndarray:
+    """The values that ``pack`` was given."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
-    def log_probability(self, counts: np.ndarray) -> np.ndarray:
-        """log10 P of words with these counts, without context."""
-        known = self.factors[np.minimum(counts, DISCOUNTED + 1)] * counts / max(self.n_tokens, 1)
-        return np.log10(np.where(counts > 0, (1 - self.unknown) * known / self.scale, self.unknown))
 
-    scale: float = 1.0
-    """What the discounted probabilities of all known words add up to."""
+class Block:
+    """The tokens of some texts, with the distinct keys of their words and pairs.
+
+    ``word`` and ``pair`` say which of the sorted ``keys`` belongs to each token and
+    to the pair that ends with it. Keys of words are even, those of pairs odd.
+    """
+
+    def __init__(self, words: np.ndarray, index: np.ndarray) -> None:
+        self.tokens = words[index]
+        before = np.concatenate([[END], self.tokens[:-1]])
+        pairs, pair = np.unique(mix(before * np.uint64(3) + self.tokens) | np.uint64(1), return_inverse=True)
+        keys = np.concatenate([words & ~np.uint64(1), pairs])
+        order = np.argsort(keys)
+        place = np.empty(len(keys), np.int64)
+        place[order] = np.arange(len(keys))
+        self.keys, self.word, self.pair = keys[order], place[index], place[len(words) + pair]
+
+
+BLOCKS = "ids array<{}>, sizes array<long>, training array<boolean>, words binary, tokens binary"
+COUNTS = "part int, block long, totals binary, stats array<long>"
+SENT = "part int, block long, keys binary, counts binary"
+SCORED = (
+    "id {}, n_tokens long, n_known long, base_score double, score double, unseen_after array<long>, "
+    "contexts array<struct<word: long, n: long, kept: double, seen: double>>"
+)
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather texts to blocks of about ``BLOCK_TOKENS``, one row each."""
+
+    def block() -> pa.RecordBatch:
+        words, index = np.unique(np.concatenate([t for _, _, t in held]), return_inverse=True)
+        column = lambda k: pa.concat_arrays([chunk.column(k) for chunk, _, _ in held])
+        row = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+        sizes = pa.array(np.concatenate([np.diff(bounds) for _, bounds, _ in held]))
+        arrays = [row(column(0)), row(sizes), row(column(2)), pa.array([pack(words)]), pa.array([pack(index.astype(np.int64))])]
+        return pa.RecordBatch.from_arrays(arrays, ["ids", "sizes", "training", "words", "tokens"])
+
+    held = []
+    for chunk in chunks(batches):
+        if chunk.num_rows:
+            held.append((chunk, *tokens(chunk.column(1))))
+        if sum(len(t) for _, _, t in held) >= BLOCK_TOKENS:
+            yield block()
+            held = []
+    if held:
+        yield block()
 
 
-def fit_katz(texts: DataFrame, text_col: str = "text") -> KatzModel:
-    """Count all words of the training texts and pairs of the frequent ones.
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Block, np.ndarray]]:
+    """Each row, its block, and which tokens belong to training texts."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = {name: batch.column(name)[i] for name in batch.schema.names}
+            sizes = row["sizes"].values.to_numpy()
+            training = np.repeat(row["training"].values.to_numpy(zero_copy_only=False).astype(bool), sizes)
+            yield row, Block(unpack(row["words"].as_py(), np.uint64), unpack(row["tokens"].as_py())), training
+
+
+def _send(parts: int):
+    """Send each block's keys and their counts in its training texts to the ranges they are in."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, block, training in _blocks(batches):
+            counts = sum(np.bincount(of[training], minlength=len(block.keys)) for of in (block.word, block.pair))
+            part = ((block.keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+            bounds = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+            used = np.flatnonzero(np.diff(bounds))
+            cut = [slice(bounds[k], bounds[k + 1]) for k in used]
+            yield pa.record_batch(
+                {
+                    "part": pa.array(used, pa.int32()),
+                    "block": pa.array([row["block"].as_py()] * len(used), pa.int64()),
+                    "keys": pa.array([pack(np.diff(block.keys[c], prepend=np.uint64(0))) for c in cut], pa.binary()),
+                    "counts": pa.array([pack(counts[c]) for c in cut], pa.binary()),
+                }
+            )
 
-    A null text is empty, and an empty text consists of its end. Without training
-    texts every token is unknown.
+    return run
+
+
+def _count(table: pa.Table) -> pa.Table:
+    """Add up the counts of one range of keys and answer every block that sent some.
+
+    The first answer carries figures on the whole range: tokens and distinct words,
+    then how many words, and how many pairs, were seen 0, 1, 2... times.
     """
-    path = new_work_path(texts.sparkSession, "katz")
-    texts = texts.select(F.col(text_col).alias("text"))
-    counted = texts.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    words = materialize(counted, f"{path}/words")
-    n_tokens, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    small = words.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").agg(F.count("*").alias("words"))
-    count_of_counts = {row.n: row.words for row in small.collect()}
-    factors = good_turing(count_of_counts)
-    left = sum((1 - factors[r]) * r * count_of_counts.get(r, 0) for r in range(1, DISCOUNTED + 1)) / max(n_tokens, 1)
-    unknown = left if left > 0 else 1 / (n_tokens + 1)
-
-    common = words.where(F.col("n") * COMMON_SHARE >= n_tokens).toPandas()
-    hashes, counts = common["word"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.int64)
-    order = np.argsort(hashes)
-    hashes, counts = hashes[order], counts[order]
-    frequent = counts * FREQUENT_SHARE >= n_tokens
-    model = KatzModel(
-        words, n_tokens, n_words, factors, unknown, hashes, counts, hashes[frequent], np.zeros((0, 0)), np.zeros(0), 1 - left
+    keys = [np.cumsum(unpack(x, np.uint64), dtype=np.uint64) for x in table["keys"].to_pylist()]
+    ends = np.cumsum([len(x) for x in keys])
+    distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
+    counts = np.concatenate([unpack(x) for x in table["counts"].to_pylist()])
+    totals = np.bincount(which, weights=counts).astype(np.int64)
+    words, pairs = (totals[(distinct & np.uint64(1)) == kind] for kind in (0, 1))
+    seen = [np.bincount(x[x <= DISCOUNTED + 1], minlength=DISCOUNTED + 2) for x in (words, pairs)]
+    stats = np.concatenate([[words.sum(), (words > 0).sum()], *seen]).tolist()
+    answers = [pack(x) for x in np.split(totals[which], ends[:-1])]
+    return pa.table(
+        {
+            "part": table["part"],
+            "block": table["block"],
+            "totals": pa.array(answers, pa.binary()),
+            "stats": pa.array([stats] + [None] * (len(answers) - 1), pa.list_(pa.int64())),
+        }
     )
-    _fit_pairs(model, texts, counts[frequent], f"{path}/pairs")
-    return model
-
-
-def _fit_pairs(model: KatzModel, texts: DataFrame, counts: np.ndarray, path: str) -> None:
-    find, size = Lookup(model.frequent), len(model.frequent)
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            second = find(tokens(chunk.column(0))[1])
-            first = np.concatenate([find(np.array([END])), second[:-1]])
-            both = (first >= 0) & (second >= 0)
-            seen, n = np.unique(first[both] * size + second[both], return_counts=True)
-            yield pa.record_batch({"first": pa.array(seen // size), "second": pa.array(seen % size), "n": pa.array(n)})
-
-    pairs = texts.mapInArrow(count_pairs, "first long, second long, n long").groupBy("first", "second").agg(F.sum("n").alias("n"))
-    pairs = materialize(pairs, path).toPandas()
-    table = np.zeros((size, size), np.int64)
-    table[pairs["first"], pairs["second"]] = pairs["n"]
-    seen, times = np.unique(table[(table > 0) & (table <= DISCOUNTED + 1)], return_counts=True)
-    factors = good_turing(dict(zip(seen.tolist(), times.tolist(), strict=True)))
-    given = factors[np.minimum(table, DISCOUNTED + 1)] * table / np.maximum(counts, 1)[:, None]
-    alone = 10 ** model.log_probability(counts)
-    # Some of each context is kept for words not seen after it, even if every pair is frequent.
-    full = given.sum(axis=1) >= 1 - 1e-9
-    given[full] *= (1 - 1 / (counts[full] + 1))[:, None]
-    backoff = (1 - given.sum(axis=1)) / (1 - ((table > 0) * alone).sum(axis=1))
-    with np.errstate(divide="ignore"):
-        model.pairs = np.where(table > 0, np.log10(given), np.log10(backoff)[:, None] + np.log10(alone)).astype(np.float32)
-    model.backoff = np.log10(backoff)
-
-
-def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """log10 probability of every whole text, its end included.
 
-    Returns one row per input row: the id, ``n_tokens``, ``n_known`` (tokens that
-    the training texts have), ``base_score`` (under add-one smoothed word counts)
-    and ``score``. Null and empty texts consist of their end. Other columns of
-    ``docs`` are not read.
+
+def _score(model: Discounts):
+    """Score the tokens of each block, but for the backoff weights of pairs that weren't seen.
+
+    Returns a row for each text, and for each block one without an id that holds its
+    share of the sums from which the weights follow.
     """
-    words, model_n, model_v = model.words, model.n_tokens, model.n_words
-    model = KatzModel(**{**vars(model), "words": None})
-    common, frequent = Lookup(model.common), Lookup(model.frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        alone = model.log_probability(model.common_counts)
-        for chunk in chunks(batches):
-            bounds, text_tokens = tokens(chunk.column(1))
-            place = common(text_tokens)
-            second = frequent(text_tokens)
-            first = np.concatenate([frequent(np.array([END])), second[:-1]])
-            known = place >= 0
-            score, base = np.zeros(len(place)), np.zeros(len(place))
-            score[known] = alone[place[known]]
-            base[known] = np.log10(model.common_counts[place[known]] + 1)
-            score[first >= 0] += model.backoff[first[first >= 0]]
-            both = (first >= 0) & (second >= 0)
-            score[both] = model.pairs[first[both], second[both]]
-            rare = np.concatenate([[0], np.cumsum(~known)]).astype(np.int32)[bounds]
+        for row, block, training in _blocks(batches):
+            totals = np.concatenate([unpack(x) for x in row["totals"].as_py()])
+            n, n_pair = totals[block.word], totals[block.pair]
+            sizes = row["sizes"].values.to_numpy()
+            starts = np.cumsum(sizes) - sizes
+            before = np.concatenate([[END], block.tokens[:-1]])
+            # Every text ends with the same token, so its count is that of the block's last token.
+            n_before = np.concatenate([n[-1:], n[:-1]])
+            alone, seen = model.alone(n), n_pair > 0
+            given = model.of_pair(n_pair) / (n_before + SET_ASIDE)
+            score = np.log10(np.where(seen, given, alone))
+            unseen = ~seen & (n_before > 0)
+            lists = np.concatenate([[0], np.cumsum(unseen)]).astype(np.int32)[np.append(starts, len(n))]
+
+            words, at, which = np.unique(before[training], return_index=True, return_inverse=True)
+            kept = np.bincount(which, weights=(model.of_pair(n_pair) / np.maximum(n_pair, 1))[training], minlength=len(words))
+            shares = np.bincount(which, weights=(alone / np.maximum(n_pair, 1))[training], minlength=len(words))
+            contexts = pa.StructArray.from_arrays(
+                [pa.array(words.view(np.int64)), pa.array(n_before[training][at]), pa.array(kept), pa.array(shares)],
+                ["word", "n", "kept", "seen"],
+            )
+            base = np.log10((n + 1) / (model.n_tokens + model.n_words + 1))
+            texts = len(sizes)
+            both = lambda values: pa.concat_arrays([values, pa.nulls(1, values.type)])
             yield pa.record_batch(
                 {
-                    "id": chunk.column(0),
-                    "n_tokens": pa.array(np.diff(bounds)),
-                    "common_known": pa.array(np.add.reduceat(known, bounds[:-1], dtype=np.int64)),
-                    "common_base": pa.array(np.add.reduceat(base, bounds[:-1])),
-                    "common_score": pa.array(np.add.reduceat(score, bounds[:-1])),
-                    "rare": pa.ListArray.from_arrays(pa.array(rare), pa.array(text_tokens[~known].view(np.int64))),
+                    "id": both(row["ids"].values),
+                    "n_tokens": both(pa.array(sizes)),
+                    "n_known": both(pa.array(np.add.reduceat((n > 0).astype(np.int64), starts))),
+                    "base_score": both(pa.array(np.add.reduceat(base, starts))),
+                    "score": both(pa.array(np.add.reduceat(score, starts))),
+                    "unseen_after": both(pa.ListArray.from_arrays(pa.array(lists), pa.array(before[unseen].view(np.int64)))),
+                    "contexts": pa.concat_arrays(
+                        [pa.nulls(texts, pa.list_(contexts.type)), pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), contexts)]
+                    ),
                 }
             )
 
+    return run
+
+
+def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """log10 probability of every whole text, its end included, under a model of the training texts.
+
+    ``training`` says which rows of ``docs`` the model learns from; null is no.
+    Returns one row per input row: the id, ``n_tokens``, ``n_known`` (tokens that
+    the training texts have), ``train_tokens`` (tokens of all training texts),
+    ``base_score`` (under add-one smoothed word counts) and ``score``. Null and
+    empty texts consist of their end. Without training texts every token is
+    unknown. Rows that repeat an id are texts of their own. Other columns of
+    ``docs`` are not read.
+    """
+    path = new_work_path(docs.sparkSession, "katz")
     kind = docs.schema[id_col].dataType.simpleString()
-    columns = f"id {kind}, n_tokens long, common_known long, common_base double, common_score double, rare array<long>"
-    texts = docs.select(id_col, F.col(text_col).alias("text")).mapInArrow(run, columns)
-    texts = materialize(texts.withColumn("row", F.monotonically_increasing_id()), new_work_path(docs.sparkSession, "katz-texts"))
-
-    asked = texts.select("row", F.explode("rare").alias("word")).join(words, "word", "left").select("row", F.coalesce("n", F.lit(0)).alias("n"))
-    factor = F.element_at(F.array(*map(F.lit, model.factors.tolist())), (F.least("n", F.lit(DISCOUNTED + 1)) + 1).cast("int"))
-    known = F.log10((1 - model.unknown) * factor * F.col("n") / F.lit(max(model_n, 1) * model.scale))
-    rare = asked.groupBy("row").agg(
-        F.count_if(F.col("n") > 0).alias("rare_known"),
-        F.sum(F.log10(F.col("n") + 1)).alias("rare_base"),
-        F.sum(F.when(F.col("n") > 0, known).otherwise(float(np.log10(model.unknown)))).alias("rare_score"),
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    blocks = texts.mapInArrow(_cut, BLOCKS.format(kind)).withColumn("block", F.monotonically_increasing_id())
+    blocks = materialize(blocks, f"{path}/blocks")
+    parts = blocks.count() * BLOCK_TOKENS // RANGE_TOKENS + 1
+
+    totals = blocks.drop("ids").mapInArrow(_send(parts), SENT).groupBy("part").applyInArrow(_count, COUNTS)
+    totals = materialize(totals, f"{path}/counts")
+    figures = 2 + 2 * (DISCOUNTED + 2)
+    stats = [n or 0 for n in totals.agg(*(F.sum(F.col("stats")[k]) for k in range(figures))).first()]
+    model = Discounts(*stats[:2], stats[2 : DISCOUNTED + 4], stats[DISCOUNTED + 4 :])
+
+    answers = totals.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "totals"))).totals.alias("totals"))
+    scored = materialize(blocks.join(answers, "block").mapInArrow(_score(model), SCORED.format(kind)), f"{path}/scored")
+    weights = materialize(backoff_weights(scored), f"{path}/weights")
+
+    scored = scored.where("contexts is null").withColumn("row", F.monotonically_increasing_id())
+    asked = scored.select("row", F.explode("unseen_after").alias("word"))
+    common = F.broadcast(weights.where(F.col("n") * COMMON_SHARE >= model.n_tokens))
+    asked = asked.join(common, "word", "left").select("row", "word", "weight")
+    rare = asked.where("weight is null").drop("weight").join(weights, "word").select("row", "weight")
+    backoff = asked.where("weight is not null").select("row", "weight").unionByName(rare).groupBy("row").agg(F.sum("weight").alias("backoff"))
+    return scored.join(backoff, "row", "left").select(
+        F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score",
+        (F.col("score") + F.coalesce("backoff", F.lit(0.0))).alias("score"),
     )
-    found = texts.drop("rare").join(rare, "row", "left")
-    zero = F.lit(0)
-    return found.select(
-        F.col("id").alias(id_col),
-        "n_tokens",
-        (F.col("common_known") + F.coalesce("rare_known", zero)).alias("n_known"),
-        (F.col("common_base") + F.coalesce("rare_base", zero) - F.col("n_tokens") * float(np.log10(model_n + model_v + 1))).alias("base_score"),
-        (F.col("common_score") + F.coalesce("rare_score", zero)).alias("score"),
+
+
+def backoff_weights(scored: DataFrame) -> DataFrame:
+    """log10 backoff weight of every training word, from the sums that the blocks found."""
+    sums = scored.where("contexts is not null").select(F.inline("contexts")).groupBy("word").agg(
+        F.max("n").alias("n"), F.sum("kept").alias("kept"), F.sum("seen").alias("seen")
     )
+    weight = (1 - F.col("kept") / (F.col("n") + SET_ASIDE)) / (1 - F.col("seen"))
+    return sums.select("word", "n", F.log10(weight).alias("weight"))

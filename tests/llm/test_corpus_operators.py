@@ -12,6 +12,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from streamlearn.llm import bpe, katz, language, quality
@@ -208,23 +209,53 @@ def test_quality_rules_separate_labels(spark: SparkSession, docs: DataFrame) ->
     assert len(scores) == len(TEXTS) and all(0 <= r.score <= 1 for r in scores)
 
 
-def test_katz_probabilities_sum_to_one(docs: DataFrame) -> None:
-    model = katz.fit_katz(docs.where("doc_id <> 3"))
-    counts = Counter(w for i, text in TEXTS.items() if i != 3 for w in [*words_of(lower(text)), None])
+def katz_by_hand(training: list[list[str | None]], texts: dict[int, list[str | None]]) -> dict[int, float]:
+    """The same model in plain Python; None is the end of a text."""
+    words = Counter(w for text in training for w in text)
+    pairs = Counter(p for text in training for p in zip([None, *text], text))
+    total = sum(words.values())
+    seen = lambda counts: [sum(n == r for n in counts.values()) for r in range(katz.DISCOUNTED + 2)]
+    word_factors, pair_factors = (katz.good_turing(seen(counts)) for counts in (words, pairs))
+    discounted = lambda n, factors: n * factors[min(n, katz.DISCOUNTED + 1)]
+    left = 1 - sum(discounted(n, word_factors) for n in words.values()) / total
+    unknown = left if left > 1e-12 else 1 / (total + 1)
+    known = sum(discounted(n, word_factors) for n in words.values())
+    alone = {w: (1 - unknown) * discounted(n, word_factors) / known for w, n in words.items()}
+    given = {(a, b): discounted(n, pair_factors) / (words[a] + katz.SET_ASIDE) for (a, b), n in pairs.items()}
+    weight = {
+        a: (1 - sum(p for (x, _), p in given.items() if x == a)) / (1 - sum(alone[b] for x, b in given if x == a)) for a in words
+    }
+    for a in words:
+        after = sum(given.get((a, b), weight[a] * alone[b]) for b in words) + weight[a] * unknown
+        assert after == pytest.approx(1)
+    return {
+        i: sum(math.log10(given.get((a, b)) or weight.get(a, 1) * alone.get(b, unknown)) for a, b in zip([None, *text], text))
+        for i, text in texts.items()
+    }
+
+
+@pytest.mark.parametrize("small", [False, True])
+def test_katz_scores_equal_a_plain_version(docs: DataFrame, small: bool, monkeypatch: pytest.MonkeyPatch) -> None:
+    if small:
+        monkeypatch.setattr(katz, "RANGE_TOKENS", 1 << 18)
+        monkeypatch.setattr(katz, "COMMON_SHARE", 10)
+    texts = {i: [*words_of(lower(text)), None] for i, text in TEXTS.items()}
+    training = [text for i, text in texts.items() if i not in (3, 8, 10)]
+    counts = Counter(w for text in training for w in text)
     total, types = sum(counts.values()), len(counts)
-    assert (model.n_tokens, model.n_words) == (total, types)
-    words = model.words.toPandas()
-    alone = 10 ** model.log_probability(words["n"].to_numpy())
-    assert alone.sum() + model.unknown == pytest.approx(1)
-    frequent = 10 ** model.log_probability(model.common_counts)[[list(model.common).index(h) for h in model.frequent]]
-    rest = alone.sum() + model.unknown - frequent.sum()
-    assert (10.0**model.pairs).sum(axis=1) + 10**model.backoff * rest == pytest.approx(1, abs=1e-4)
-    found = by_id(katz.score_texts(docs, model))
-    for i, text in TEXTS.items():
-        tokens = [*words_of(lower(text)), None]
-        assert found[i].base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (total + types + 1)) for w in tokens))
-        assert (found[i].n_tokens, found[i].n_known) == (len(tokens), sum(counts[w] > 0 for w in tokens))
-        assert found[i].score < 0
+    scores = katz_by_hand(training, texts)
+    found = by_id(katz.score_texts(docs, ~F.col("doc_id").isin(3, 8, 10)))
+    for i, text in texts.items():
+        assert found[i].score == pytest.approx(scores[i])
+        assert found[i].base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (total + types + 1)) for w in text))
+        assert (found[i].n_tokens, found[i].n_known) == (len(text), sum(counts[w] > 0 for w in text))
+        assert found[i].train_tokens == total
+
+
+def test_katz_without_training_texts(docs: DataFrame) -> None:
+    found = by_id(katz.score_texts(docs, F.lit(None).cast("boolean")))
+    assert len(found) == len(TEXTS)
+    assert all(row.n_known == row.train_tokens == 0 for row in found.values())
 
 
 def test_tokens_equal_the_tokenizers_library(docs: DataFrame, spark: SparkSession, tokenizer: Path) -> None:
@@ -245,7 +276,7 @@ def test_empty_tables(no_docs: DataFrame, tokenizer: Path) -> None:
     items = no_docs.select("doc_id", "text").toDF("item_id", "text")
     for found in (
         near_duplicates(no_docs), exact_duplicates(no_docs), contaminated_passages(no_docs, items), repeated_passages(no_docs),
-        line_report(no_docs), katz.score_texts(no_docs, katz.fit_katz(no_docs)), bpe.decode(bpe.encode(no_docs, content), content),
+        line_report(no_docs), katz.score_texts(no_docs, F.lit(True)), bpe.decode(bpe.encode(no_docs, content), content),
         quality.text_statistics(no_docs),
     ):
         assert found.count() == 0
