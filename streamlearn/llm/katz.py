@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ DISCOUNTED = 5
 SET_ASIDE = 0.05
 """Part of a token that each context keeps for words never seen after it, even if no count is discounted."""
 BLOCK_TOKENS = 1 << 20
-RANGE_TOKENS = 1 << 21
+RANGE_TOKENS = 1 << 20
 """Tokens whose words and pairs one task counts."""
 COMMON_SHARE = 1 << 20
 """Words that make up more than 1 / COMMON_SHARE of all tokens, and so at most that many, are broadcast."""
@@ -85,13 +86,13 @@ class Discounts:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """64-bit values as bytes, the lowest bytes of all first, so that small values compress well."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit values, compressed with the lowest bytes of all first, since the highest are mostly equal."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def unpack(data: bytes, kind: type = np.int64) -> np.ndarray:
     """The values that ``pack`` was given."""
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
 class Block:
@@ -102,9 +103,9 @@ class Block:
     """
 
     def __init__(self, words: np.ndarray, index: np.ndarray) -> None:
-        self.tokens = words[index]
-        before = np.concatenate([[END], self.tokens[:-1]])
-        pairs, pair = np.unique(mix(before * np.uint64(3) + self.tokens) | np.uint64(1), return_inverse=True)
+        tokens = words[index]
+        before = np.concatenate([[END], tokens[:-1]])
+        pairs, pair = np.unique(mix(before * np.uint64(3) + tokens) | np.uint64(1), return_inverse=True)
         keys = np.concatenate([words & ~np.uint64(1), pairs])
         order = np.argsort(keys)
         place = np.empty(len(keys), np.int64)
@@ -116,9 +117,9 @@ BLOCKS = "ids array<{}>, sizes array<long>, training array<boolean>, words binar
 COUNTS = "part int, block long, totals binary, stats array<long>"
 SENT = "part int, block long, keys binary, counts binary"
 SCORED = (
-    "id {}, n_tokens long, n_known long, base_score double, score double, unseen_after array<long>, "
-    "contexts array<struct<word: long, n: long, kept: double, seen: double>>"
+    "id {}, n_tokens long, n_known long, base_score double, score double, unseen_after array<long>, contexts array<binary>"
 )
+CONTEXTS = "word long, n long, kept double, seen double"
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,51 +201,48 @@ def _count(table: pa.Table) -> pa.Table:
     )
 
 
-def _score(model: Discounts):
-    """Score the tokens of each block, but for the backoff weights of pairs that weren't seen.
+def _score_block(model: Discounts, row: dict, block: Block, training: np.ndarray) -> pa.RecordBatch:
+    """Score the tokens of a block, but for the backoff weights of pairs that weren't seen.
 
-    Returns a row for each text, and for each block one without an id that holds its
-    share of the sums from which the weights follow.
+    Returns a row for each text, and one without an id that holds the block's share
+    of the sums from which the weights follow.
     """
+    totals = np.concatenate([unpack(x) for x in row["totals"].as_py()])
+    n, n_pair = totals[block.word], totals[block.pair]
+    sizes = row["sizes"].values.to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    # Every text ends with the same token, so the block's last token is also what comes before its first.
+    before = np.concatenate([block.word[-1:], block.word[:-1]])
+    n_before = totals[before]
+    alone, seen = model.alone(n), n_pair > 0
+    score = np.log10(np.where(seen, model.of_pair(n_pair) / (n_before + SET_ASIDE), alone))
+    unseen = ~seen & (n_before > 0)
+    lists = np.concatenate([[0], np.cumsum(unseen)]).astype(np.int32)[np.append(starts, len(n))]
+
+    # A pair that was seen n times adds an nth of its share each time.
+    share = lambda values: np.bincount(before[training], (values / np.maximum(n_pair, 1))[training], len(block.keys))
+    kept = share(model.of_pair(n_pair))
+    words = np.flatnonzero(kept)
+    contexts = [block.keys[words], totals[words], kept[words], share(alone)[words]]
+    base = np.log10((n + 1) / (model.n_tokens + model.n_words + 1))
+    both = lambda values: pa.concat_arrays([values, pa.nulls(1, values.type)])
+    return pa.record_batch(
+        {
+            "id": both(row["ids"].values),
+            "n_tokens": both(pa.array(sizes)),
+            "n_known": both(pa.array(np.add.reduceat((n > 0).astype(np.int64), starts))),
+            "base_score": both(pa.array(np.add.reduceat(base, starts))),
+            "score": both(pa.array(np.add.reduceat(score, starts))),
+            "unseen_after": both(pa.ListArray.from_arrays(pa.array(lists), pa.array(block.keys[before[unseen]].view(np.int64)))),
+            "contexts": pa.array([None] * len(sizes) + [[pack(x) for x in contexts]], pa.list_(pa.binary())),
+        }
+    )
 
+
+def _score(model: Discounts):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, block, training in _blocks(batches):
-            totals = np.concatenate([unpack(x) for x in row["totals"].as_py()])
-            n, n_pair = totals[block.word], totals[block.pair]
-            sizes = row["sizes"].values.to_numpy()
-            starts = np.cumsum(sizes) - sizes
-            before = np.concatenate([[END], block.tokens[:-1]])
-            # Every text ends with the same token, so its count is that of the block's last token.
-            n_before = np.concatenate([n[-1:], n[:-1]])
-            alone, seen = model.alone(n), n_pair > 0
-            given = model.of_pair(n_pair) / (n_before + SET_ASIDE)
-            score = np.log10(np.where(seen, given, alone))
-            unseen = ~seen & (n_before > 0)
-            lists = np.concatenate([[0], np.cumsum(unseen)]).astype(np.int32)[np.append(starts, len(n))]
-
-            words, at, which = np.unique(before[training], return_index=True, return_inverse=True)
-            kept = np.bincount(which, weights=(model.of_pair(n_pair) / np.maximum(n_pair, 1))[training], minlength=len(words))
-            shares = np.bincount(which, weights=(alone / np.maximum(n_pair, 1))[training], minlength=len(words))
-            contexts = pa.StructArray.from_arrays(
-                [pa.array(words.view(np.int64)), pa.array(n_before[training][at]), pa.array(kept), pa.array(shares)],
-                ["word", "n", "kept", "seen"],
-            )
-            base = np.log10((n + 1) / (model.n_tokens + model.n_words + 1))
-            texts = len(sizes)
-            both = lambda values: pa.concat_arrays([values, pa.nulls(1, values.type)])
-            yield pa.record_batch(
-                {
-                    "id": both(row["ids"].values),
-                    "n_tokens": both(pa.array(sizes)),
-                    "n_known": both(pa.array(np.add.reduceat((n > 0).astype(np.int64), starts))),
-                    "base_score": both(pa.array(np.add.reduceat(base, starts))),
-                    "score": both(pa.array(np.add.reduceat(score, starts))),
-                    "unseen_after": both(pa.ListArray.from_arrays(pa.array(lists), pa.array(before[unseen].view(np.int64)))),
-                    "contexts": pa.concat_arrays(
-                        [pa.nulls(texts, pa.list_(contexts.type)), pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), contexts)]
-                    ),
-                }
-            )
+            yield _score_block(model, row, block, training)
 
     return run
 
@@ -289,9 +287,17 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     )
 
 
+def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kinds = {"word": np.int64, "n": np.int64, "kept": np.float64, "seen": np.float64}
+    for batch in batches:
+        for packed in batch.column(0).to_pylist():
+            yield pa.record_batch({name: pa.array(unpack(x, kind)) for (name, kind), x in zip(kinds.items(), packed, strict=True)})
+
+
 def backoff_weights(scored: DataFrame) -> DataFrame:
     """log10 backoff weight of every training word, from the sums that the blocks found."""
-    sums = scored.where("contexts is not null").select(F.inline("contexts")).groupBy("word").agg(
+    contexts = scored.where("contexts is not null").select("contexts").mapInArrow(_contexts, CONTEXTS)
+    sums = contexts.groupBy("word").agg(
         F.max("n").alias("n"), F.sum("kept").alias("kept"), F.sum("seen").alias("seen")
     )
     weight = (1 - F.col("kept") / (F.col("n") + SET_ASIDE)) / (1 - F.col("seen"))
