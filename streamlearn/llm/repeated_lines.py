@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from streamlearn.session import materialize, new_work_path
 
-EDGE_WORDS = (6, 12, 24, 48, 96)
+EDGE_WORDS = (2, 3, 6, 12, 24, 48, 96)
 """Numbers of words compared at each end of a line: the most that fit in it twice."""
 LEAST_WORDS = 2 * EDGE_WORDS[0]
+"""Shorter lines must be equal to count as copies: unrelated lines of up to three words often differ by one word only."""
 MOST_WORDS = 256
 """A line has as many versions as words, each as long as itself; longer lines must be equal to count as copies."""
 

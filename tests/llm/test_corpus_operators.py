@@ -155,7 +155,7 @@ def test_repeated_lines_match_brute_force(spark: SparkSession) -> None:
     """Made-up lines around the lengths at which more words are compared at the ends."""
     rng = random.Random(5)
     lines = []
-    for n in (11, 12, 13, 23, 24, 25, 47, 48, 49, 60):
+    for n in (6, 7, 8, 11, 12, 13, 23, 24, 25, 47, 48, 49, 60):
         base = [rng.choice("abcdefgh") for _ in range(n)]
         for _ in range(12):
             line, at = list(base), rng.randrange(n)
@@ -169,17 +169,26 @@ def test_repeated_lines_match_brute_force(spark: SparkSession) -> None:
     expected = {}
     for i, line in enumerate(lines):
         for j, other in enumerate(lines[:i]):
-            near = min(len(line), len(other)) >= 12 and one_edit(line, other)
-            if line == other or near:
+            if one_edit(line, other):
                 expected[i] = j
                 break
     assert {r.doc_id: r.first_id for r in repeated_lines(docs).collect()} == expected
 
 
+def test_short_lines_may_differ_by_a_word(spark: SparkSession) -> None:
+    lines = [
+        "all rights reserved here", "all rights reserved there", "all rights reserved", "no rights reserved",
+        "rights all reserved here now", "all rights are reserved here",
+    ]
+    found = repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    # Lines of three words must be equal; moving a word is not one edit.
+    assert {r.doc_id: r.first_id for r in found.collect()} == {1: 0, 5: 0}
+
+
 def test_repeated_lines(docs: DataFrame) -> None:
     report = line_report(docs)
     found = {i: r.removed_lines for i, r in by_id(report).items() if r.n_removed}
-    # 3 differs from 1 by one word; 9 and 10 share their second line; short lines must be equal.
+    # 3 differs from 1 by one word; 9 and 10 share their second line; lines of up to three words must be equal.
     assert found == {2: [0], 3: [0], 10: [1], 12: [0], 13: [0]}
     assert by_id(remove_lines(docs, report))[2].text == ""
 
