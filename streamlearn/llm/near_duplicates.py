@@ -13,7 +13,10 @@ Groups of thousands of similar documents must not be compared pair by pair:
   made from) and the smallest id;
 * buckets that still hold several components are compared again: small ones
   pair by pair across components, large ones with further pivots as long as
-  that finds links.
+  that links many members;
+* in large buckets that hold several components even then, such as texts from one
+  template that are just too different, all pairs across components are compared,
+  block by block, with each text's shingles listed once a block.
 """
 
 from __future__ import annotations
@@ -32,6 +35,10 @@ from streamlearn.session import materialize, new_work_path
 BANDS = 20
 ORDERS_PER_BAND = 2
 SMALL_BUCKET = 32
+FEW_LINKS = 0.05
+"""Share of linked pairs below which further pivots cost more than comparing all pairs."""
+BLOCK_SHINGLES = 1 << 20
+"""Shingles in a block of texts, on average; two blocks are in memory at a time."""
 LOST_DEVIATIONS = 4.5
 """Candidates whose signatures agree less than expected at the limit, by so many standard deviations, aren't read in full."""
 
@@ -125,6 +132,42 @@ def _confirm(n: int, percent: int):
     return run
 
 
+def _across(n: int, percent: int):
+    """Link the components in two blocks of a bucket, or in one, with no more links than that takes."""
+
+    def run(key: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
+        bucket, low, high = (value.as_py() for value in key)
+        ids, component, block = (cell.column(name).to_numpy().copy() for name in ("id", "component", "block"))
+        bands = np.array(cell.column("bands").to_pylist(), np.int64)
+        found = []
+        if (component != component[0]).any():
+            bounds, hashes = shingle_sets(pa.concat_arrays(cell.column("text").chunks), n)
+            values, codes = np.unique(hashes, return_inverse=True)
+            sizes, marked = np.diff(bounds), np.zeros(len(values), bool)
+            here = np.flatnonzero(block == high)
+            for x in np.flatnonzero(block == low):
+                others = here[here > x] if low == high else here
+                others = others[component[others] != component[x]]
+                fits = 100 * np.minimum(sizes[others], sizes[x]) >= percent * np.maximum(sizes[others], sizes[x])
+                others = others[fits]
+                # Pairs that meet in several buckets are compared in the first one.
+                first = (bands[others] == bands[x]).argmax(axis=1)
+                others = others[bands[x][first] == bucket]
+                own = codes[bounds[x] : bounds[x + 1]]
+                marked[own] = True
+                for y in others:
+                    if component[y] != component[x]:
+                        both = np.count_nonzero(marked[codes[bounds[y] : bounds[y + 1]]])
+                        if 100 * both >= percent * (sizes[x] + sizes[y] - both):
+                            found.append((ids[x], ids[y]))
+                            component[component == component[y]] = component[x]
+                marked[own] = False
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    return run
+
+
 class _Links:
     """Confirms candidate pairs of classes on their full texts."""
 
@@ -150,6 +193,21 @@ class _Links:
         )
         return materialize(pairs.mapInArrow(_confirm(self.n, self.percent), "a long, b long"), f"{self.path}/links-{self.step}")
 
+    def across(self, members: DataFrame) -> DataFrame:
+        """Links that join all components with linked members in a bucket (columns bucket, id and component)."""
+        members = members.join(self.classes.select("id", "n_shingles", "bands"), "id")
+        blocks = members.groupBy("bucket").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("n_blocks"))
+        cells = (
+            members.join(blocks, "bucket")
+            .withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+            .select("bucket", "low", "high", "block", "id", "component", "bands")
+            .join(self.texts, "id")
+        )
+        links = cells.groupBy("bucket", "low", "high").applyInArrow(_across(self.n, self.percent), "a long, b long")
+        return materialize(links, f"{self.path}/links-across")
+
 
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80
@@ -204,25 +262,31 @@ def _class_components(classes: DataFrame, docs: DataFrame, n: int, percent: int,
     ).select("bucket", F.explode(F.array("p0", -F.col("top.col2"))).alias("b"))
     links = check.confirm(members.join(pivots, "bucket").where("id <> b").select(F.col("id").alias("a"), "b"))
 
-    turn = 0
+    turn, many = 0, True
+    components = connected_components(links)
     while True:
         turn += 1
-        components = connected_components(links)
         state = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
         open_buckets = state.groupBy("bucket").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
             F.max_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("pivot"),
         ).where("low < high")
         state = state.join(open_buckets, "bucket")
-        large = state.where((F.col("size") > SMALL_BUCKET) & (F.col("component") != F.col("pivot.component")))
-        pairs = large.select(F.col("id").alias("a"), F.col("pivot.id").alias("b"))
+        large = state.where(F.col("size") > SMALL_BUCKET)
+        if not many:
+            rest = materialize(large.select("bucket", "id", "component"), f"{path}/apart")
+            return components if rest.isEmpty() else connected_components(links.unionByName(check.across(rest)))
+        pairs = large.where(F.col("component") != F.col("pivot.component")).select(F.col("id").alias("a"), F.col("pivot.id").alias("b"))
         if turn == 1:
             small = state.where(F.col("size") <= SMALL_BUCKET).select("bucket", "id", "component")
             other = small.toDF("bucket", "b", "component_b")
             pairs = pairs.unionByName(
                 small.withColumnRenamed("id", "a").join(other, "bucket").where("component < component_b").select("a", "b")
             )
+        pairs = materialize(pairs.distinct(), f"{path}/pairs-{turn}")
         more = check.confirm(pairs)
-        if more.isEmpty():
-            return components
-        links = links.unionByName(more)
+        n_links = more.count()
+        many = n_links > FEW_LINKS * pairs.count()
+        if n_links:
+            links = links.unionByName(more)
+            components = connected_components(links)

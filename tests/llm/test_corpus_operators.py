@@ -99,6 +99,29 @@ def test_large_group_of_near_copies_is_one_component(spark: SparkSession) -> Non
     assert {r.component_id for r in found.collect()} == {0}
 
 
+@pytest.mark.parametrize("block_shingles", [1 << 20, 20_000])
+def test_links_within_a_large_family(spark: SparkSession, monkeypatch: pytest.MonkeyPatch, block_shingles: int) -> None:
+    """Made-up texts from one template, just too different to be linked but for some pairs."""
+    monkeypatch.setattr("streamlearn.llm.near_duplicates.BLOCK_SHINGLES", block_shingles)
+    rng = random.Random(3)
+    texts = []
+    for k in range(400):
+        changed = {at: f"x{k}-{at}" for at in rng.sample(range(200), 10)}
+        texts.append([changed.get(at, f"w{at}") for at in range(200)])
+        if k % 20 == 0:
+            again = dict(list(changed.items())[:4]) | {at: f"y{k}-{at}" for at in rng.sample(range(200), 6)}
+            texts.append([again.get(at, f"w{at}") for at in range(200)])
+    rng.shuffle(texts)
+    sets, component = [set(text) for text in texts], list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 86 * len(sets[a] | sets[b]) and component[a] != component[b]:
+            low, high = sorted((component[a], component[b]))
+            component = [low if c == high else c for c in component]
+    rows = [(i, " ".join(text)) for i, text in enumerate(texts)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=1, percent=86)
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(component))
+
+
 def test_exact_duplicates(docs: DataFrame, spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None:
     groups = Counter(text or "" for text in TEXTS.values())
     for slice_rows in (1000, 1):  # with and without slices
