@@ -15,7 +15,7 @@ that share one of those with a different line are expanded.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlearn.session import materialize, new_work_path
@@ -24,8 +24,6 @@ EDGE_WORDS = (2, 3, 6, 12, 24, 48, 96)
 """Numbers of words compared at each end of a line: the most that fit in it twice."""
 LEAST_WORDS = 2 * EDGE_WORDS[0]
 """Shorter lines must be equal to count as copies: unrelated lines of up to three words often differ by one word only."""
-MOST_WORDS = 256
-"""A line has as many versions as words, each as long as itself; longer lines must be equal to count as copies."""
 
 
 def _part(content: Column, n_words: Column) -> Column:
@@ -56,6 +54,29 @@ def _edges(content: Column, n_words: Column) -> Column:
     return F.when(below < own, F.concat(ends(own), ends(below))).otherwise(ends(own))
 
 
+def _versions(lines: DataFrame) -> DataFrame:
+    """Each line once for every word left out, and once in full, as (line, place, removed, version).
+
+    ``removed`` is the position of the word left out, from 1, or 0. A version's hash
+    combines the hashes of its words and their positions. Words after the gap move up
+    by one, so running hashes give all versions at the cost of one number a word.
+    """
+    # The item after the last word is null: leaving it out leaves the whole line.
+    words = F.concat(F.split("content", " "), F.array(F.lit(None).cast("string")))
+    words = lines.repartition("place").select("line", "place", F.posexplode(words).alias("at", "word"))
+    here, moved = (F.when(F.col("word").isNull(), 0).otherwise(F.xxhash64("word", F.col("at") - back)) for back in (0, 1))
+    words = words.select("line", "place", "at", F.col("word").isNull().alias("last"), here.alias("here"), moved.alias("moved"))
+    line = Window.partitionBy("place").orderBy("at")
+    so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_all = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Words before the gap stay where they are; those up to it drop out of the sum of moved words.
+    before = F.bit_xor(F.col("here").bitwiseXOR(F.col("moved"))).over(so_far).bitwiseXOR(F.col("here"))
+    return words.select(
+        "line", "place", F.when(F.col("last"), 0).otherwise(F.col("at") + 1).alias("removed"),
+        before.bitwiseXOR(F.bit_xor("moved").over(in_all)).alias("version"),
+    )
+
+
 def text_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Non-blank lines as (place, content, n_words, line).
 
@@ -74,8 +95,8 @@ def text_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every line that repeats an earlier one.
 
-    Lines are in order of document id and line number. Lines of ``LEAST_WORDS`` to
-    ``MOST_WORDS`` words may differ by one word, others must be equal.
+    Lines are in order of document id and line number. Lines of at least
+    ``LEAST_WORDS`` words may differ by one word, others must be equal.
     Returns (id, ``line_no``, ``first_id``, ``first_line_no``): the line and the
     earliest one it repeats. Null and empty texts and blank lines repeat nothing;
     a null id comes before all others. Rows that repeat an id count as one
@@ -83,7 +104,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     path = new_work_path(docs.sparkSession, "repeated-lines")
     lines = text_lines(docs, id_col, text_col)
-    comparable = F.col("n_words").between(LEAST_WORDS, MOST_WORDS)
+    comparable = F.col("n_words") >= LEAST_WORDS
     edges = F.when(comparable, _edges(F.col("content"), F.col("n_words")))
     placed = materialize(lines.select("place", "line", edges.alias("edges")), f"{path}/placed")
     first = placed.groupBy("line").agg(F.min("place").alias("first"), F.min("edges").alias("edges"))
@@ -96,11 +117,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         expand.join(lines.where(comparable).select("place", "content", "n_words"), "place").dropDuplicates(["place"]), f"{path}/unlike"
     )
 
-    removed = F.explode(F.sequence(F.lit(0), "n_words")).alias("removed")
-    versions = unlike.select("*", removed).select(
-        "line", "place", "removed", F.xxhash64(_without(F.col("removed"), F.col("content"), F.col("n_words"))).alias("version")
-    )
-    versions = materialize(versions, f"{path}/versions")
+    versions = materialize(_versions(unlike), f"{path}/versions")
     several = versions.groupBy("version").count().where("count > 1").select("version")
     met = materialize(versions.join(several, "version"), f"{path}/met")
     earliest = met.groupBy("version", F.col("removed").alias("theirs")).agg(F.min("place").alias("earliest"))

@@ -178,7 +178,7 @@ def test_repeated_lines_match_brute_force(spark: SparkSession) -> None:
     """Made-up lines around the lengths at which more words are compared at the ends."""
     rng = random.Random(5)
     lines = []
-    for n in (6, 7, 8, 11, 12, 13, 23, 24, 25, 47, 48, 49, 60):
+    for n in (6, 7, 8, 11, 12, 13, 23, 24, 25, 47, 48, 49, 60, 257, 400):
         base = [rng.choice("abcdefgh") for _ in range(n)]
         for _ in range(12):
             line, at = list(base), rng.randrange(n)
