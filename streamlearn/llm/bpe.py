@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +56,13 @@ class Cache(dict):
         return value
 
 
+def once_per_worker(shared: Broadcast, build: Callable):
+    """What ``build`` makes of a broadcast value, kept for the later tasks of the same Python worker."""
+    if not hasattr(shared, "built"):
+        shared.built = build(shared.value)
+    return shared.built
+
+
 class WordEncoder(dict):
     """Maps a word between white space to its token ids, as little-endian bytes."""
 
@@ -77,6 +85,7 @@ class WordEncoder(dict):
             self.parts.setdefault(self.ids[left + own(right)], (a, b, rank))
         self.edges = Cache(self.edge, len(self.ids) * 2)
         self.automaton = ahocorasick.Automaton()
+        self.longest = max(map(len, self.ids))
         for token, i in self.ids.items():
             self.automaton.add_word(token, (i, len(token)))
         self.automaton.make_automaton()
@@ -130,15 +139,16 @@ class WordEncoder(dict):
 
     def backtrack(self, text: str) -> list[int]:
         """Token ids where taking the longest token each time goes wrong."""
-        ids, fits, most = self.ids, self.fits, self.automaton.longest_prefix
-        at, length, taken, closed = 0, most(text), [], set()
+        ids, fits = self.ids, self.fits
+        most = lambda at: self.automaton.longest_prefix(text[at : at + self.longest])
+        at, length, taken, closed = 0, most(0), [], set()
         while at < len(text):
             while length:
                 token = ids.get(text[at : at + length])
                 if token is not None and at + length not in closed and (not taken or fits(taken[-1][0], token)):
                     taken.append((token, at, length))
                     at += length
-                    length = most(text[at:])
+                    length = most(at)
                     break
                 length -= 1
             else:
@@ -199,7 +209,7 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(json.loads(shared.value))
+        encoder = once_per_worker(shared, lambda content: WordEncoder(json.loads(content)))
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
@@ -218,7 +228,7 @@ def decode(encoded: DataFrame, tokenizer: str, tokens_col: str = "tokens") -> Da
     column = encoded.columns.index(tokens_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = TokenTable(json.loads(shared.value))
+        table = once_per_worker(shared, lambda content: TokenTable(json.loads(content)))
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)

@@ -11,13 +11,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlearn.llm import bpe, katz, language, quality
+from streamlearn.llm import bpe, katz, language, quality, quality_rules
 from streamlearn.llm.contamination import contaminated_passages
 from streamlearn.llm.exact_duplicates import exact_duplicates
 from streamlearn.llm.main_text import extract_main_text
 from streamlearn.llm.near_duplicates import near_duplicates
 from streamlearn.llm.repeated_lines import line_report
 from streamlearn.llm.repeated_passages import repeated_passages
+from streamlearn.llm.token_alignment import align_tokens
+from streamlearn.session import materialize, new_work_path
 from streamlearn.sources.tables import read_table
 
 
@@ -115,3 +117,28 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer)
     decoded = bpe.decode(encoded, tokenizer).select("doc_id", "tokens", F.sha2("decoded", 256))
     return decoded.mapInArrow(_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def aligned_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    folder = Path(os.environ["TOKENIZER_DIR"])
+    files = (folder / "byte_bpe_50k.json").read_text(), (folder / "piece_bpe_32k.model").read_bytes()
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def documents_by_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that pass fixed limits and rules whose cutoffs spare good texts of each language."""
+    docs = read_table(spark, data_dir, "documents").withColumn("lang", F.col("lang").cast("string"))
+    measured = quality_rules.measure_texts(docs, keep=("doc_id", "lang"))
+    measured = materialize(measured, new_work_path(spark, "text-measures"))
+    too_short, repetitive = F.col("n_words") < 20, 100 * F.col("n_repeat_words") > 30 * F.col("n_words")
+    measured = measured.withColumn("base_failed", too_short | repetitive)
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
+    cutoffs = quality_rules.fit_cutoffs(measured.where("not base_failed").join(labels, "doc_id"), "quality", "lang")
+    judged = quality_rules.apply_cutoffs(measured, cutoffs, "lang")
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        (~F.col("base_failed") & (F.size("failed_rules") == 0)).alias("kept"), "failed_rules",
+    )
