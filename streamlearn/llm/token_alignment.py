@@ -2,12 +2,11 @@
 
 Both tokenizers encode whole texts. Where the tokens of both end at the same byte
 and the next ones both start with a space, the text is cut; what lies between two
-cuts is a window, mostly a word. The same windows occur again and again, so the
-alignment of a window is remembered by its token ids.
-
-Documents are put together in blocks that list each different window and each
-different pair of linked tokens once. Corpus-wide counts of pairs then need one
-row for each block and pair, and no task needs the counts of the whole corpus.
+cuts is a window, mostly a word. The same windows occur again and again, so
+documents are put together in blocks, where a window is looked up by its token ids
+and each different one is aligned once. Corpus-wide counts of linked tokens then
+need one row for each block and pair of ids, and no task needs the counts of the
+whole corpus.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import sentencepiece
 import tiktoken
@@ -27,13 +25,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlearn.llm.bpe import Cache, byte_symbols, once_per_worker
+from streamlearn.llm.bpe import byte_symbols, once_per_worker
 from streamlearn.llm.words import chunks
 from streamlearn.session import materialize, new_work_path
 
 BLOCK_BYTES = 4 << 20
-REMEMBERED_WINDOWS = 100_000
-LONGEST_REMEMBERED = 64
+B_SIDE = 1 << 31
 
 # How byte-level vocabularies cut a text before merging.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -52,7 +49,9 @@ class ByteTokens:
         self.fast = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ids, special_tokens={})
         self.plain = tokenizers.Tokenizer.from_str(vocabulary)
         self.plain.encode_special_tokens = True
-        self.bytes = {i: token for token, i in ids.items()}
+        self.bytes = [b""] * (max(ids.values()) + 1)
+        for token, i in ids.items():
+            self.bytes[i] = token
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [self.encode_text(" " + text) for text in texts]
@@ -68,7 +67,7 @@ class PieceTokens:
 
     def __init__(self, model: bytes) -> None:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.bytes = {i: self.bytes_of(i) for i in range(self.model.get_piece_size())}
+        self.bytes = [self.bytes_of(i) for i in range(self.model.get_piece_size())]
 
     def bytes_of(self, token: int) -> bytes:
         piece = self.model.id_to_piece(token)
@@ -78,107 +77,119 @@ class PieceTokens:
         return self.model.encode(texts, num_threads=1)
 
 
-class Side:
-    """The tokens of one tokenizer over a chunk of texts, with their byte positions."""
-
-    def __init__(self, tokens: list[list[int]], texts_of: dict[int, bytes]) -> None:
-        self.ids = np.fromiter(chain.from_iterable(tokens), np.int32)
-        size, spaced = (np.zeros(max(texts_of) + 1, kind) for kind in (np.int64, bool))
-        for token, text in texts_of.items():
-            size[token], spaced[token] = len(text), text.startswith(b" ")
-        ends = np.cumsum(size[self.ids])
-        self.starts, self.spaced = ends - size[self.ids], spaced[self.ids]
+class Aligned:
+    """The alignment of consecutive windows.
 
-    def windows(self, cuts: np.ndarray) -> list[bytes]:
-        """The token ids of each window, as bytes; ``cuts`` tells at which bytes windows start."""
-        at = np.append(np.flatnonzero(cuts[self.starts]), len(self.ids)) * 4
-        raw, at = self.ids.tobytes(), at.tolist()
-        return [raw[i:j] for i, j in zip(at, at[1:])]
+    ``tokens`` holds the A ids of a window, then its B ids marked with ``B_SIDE``,
+    then the next window. Where a token of either side ends, one pair of tokens
+    stops sharing bytes, so the links are the stretches between such ends.
+    """
 
+    def __init__(self, tokens: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> None:
+        of_b = tokens >= B_SIDE
+        self.a, self.b = tokens[~of_b].astype(np.int64), tokens[of_b].astype(np.int64) - B_SIDE
+        ends = np.cumsum(size_a[self.a]), np.cumsum(size_b[self.b])
+        ended = np.zeros((2, int(ends[0][-1]) + 1 if len(self.a) else 1), bool)
+        for side, at in zip(ended, ends):
+            side[at] = True
+        at = np.flatnonzero(ended[0] | ended[1])
+        ends_a, ends_b = ended[0][at], ended[1][at]
+        self.link_a, self.link_b = np.cumsum(ends_a) - ends_a, np.cumsum(ends_b) - ends_b
+        self.closes = ends_a & ends_b
+        first = np.flatnonzero(~of_b & np.concatenate([[True], of_b[:-1]])[: len(of_b)])
+        self.n_a = np.diff(np.append(np.cumsum(~of_b)[first] - 1, len(self.a)))
+        self.n_b = np.diff(np.append(first, len(tokens))) - self.n_a
+        self.n_links = np.bincount(np.repeat(np.arange(len(first)), self.n_a)[self.link_a], minlength=len(first))
+        self.n_groups = _sums(self.closes, self.n_links)
+
+    def pairs(self) -> np.ndarray:
+        """The ids of each link as one number, the B id in the upper half."""
+        return self.b[self.link_b] << 32 | self.a[self.link_a]
+
+    def texts(self, shown: list[bytes]) -> list[bytes]:
+        """The groups of each window, each group with a semicolon behind it.
+
+        ``shown`` is the result of ``shown_ids``.
+        """
+        after_a, after_b = (link[self.closes] + 1 for link in (self.link_a, self.link_b))
+        parts = np.empty(len(self.a) + len(self.b), np.int64)
+        parts[np.arange(len(self.a)) + np.repeat(np.append(0, after_b)[:-1], np.diff(after_a, prepend=0))] = 3 * self.a
+        parts[np.arange(len(self.b)) + np.repeat(after_a, np.diff(after_b, prepend=0))] = 3 * self.b
+        parts[after_a - 1 + np.append(0, after_b)[:-1]] += 1
+        parts[after_a + after_b - 1] += 2
+        texts = list(map(shown.__getitem__, parts.tolist()))
+        bounds = np.concatenate([[0], np.cumsum(self.n_a + self.n_b)]).tolist()
+        return [b"".join(texts[i:j]) for i, j in zip(bounds, bounds[1:])]
 
-class Aligner:
-    def __init__(self, files: tuple[str, bytes]) -> None:
-        self.a, self.b = ByteTokens(files[0]), PieceTokens(files[1])
-        self.remembered = Cache(self.align, REMEMBERED_WINDOWS)
 
-    def align(self, window: tuple[bytes, bytes]) -> tuple[int, int, int, str, list[int]]:
-        """Number of tokens on both sides and of groups, the groups, and the linked pairs.
+def shown_ids(most: int) -> list[bytes]:
+    """Every id below ``most`` with a comma, a bar and a semicolon behind it."""
+    return [b"%d%c" % (i, mark) for i in range(most) for mark in b",|;"]
 
-        A pair is one number: the second tokenizer's id, then the first one's in the
-        lower 32 bits.
-        """
-        a, b = (np.frombuffer(ids, np.int32).tolist() for ids in window)
-        groups, links, i, j, first_i, first_j = [], [], 0, 0, 0, 0
-        ahead = len(self.a.bytes[a[0]]) - len(self.b.bytes[b[0]])
-        while True:
-            links.append(b[j] << 32 | a[i])
-            if not ahead:
-                groups.append(f"{','.join(map(str, a[first_i : i + 1]))}|{','.join(map(str, b[first_j : j + 1]))}")
-                i, j = first_i, first_j = i + 1, j + 1
-                if i == len(a):
-                    return len(a), len(b), len(groups), ";".join(groups), links
-                ahead = len(self.a.bytes[a[i]]) - len(self.b.bytes[b[j]])
-            elif ahead < 0:
-                i += 1
-                ahead += len(self.a.bytes[a[i]])
-            else:
-                j += 1
-                ahead -= len(self.b.bytes[b[j]])
 
-    def cut(self, texts: list[str]) -> tuple[np.ndarray, list[tuple[bytes, bytes]]]:
-        """How many windows each text has, and all windows one after the other."""
-        tokens = [self.a.encode(texts), self.b.encode(texts)]
-        sides = [self.a.bytes, self.b.bytes]
+class Aligner:
+    def __init__(self, files: tuple[str, bytes]) -> None:
+        self.sides = ByteTokens(files[0]), PieceTokens(files[1])
+        self.sizes = [np.array([len(token) for token in side.bytes]) for side in self.sides]
+        self.shown = shown_ids(max(map(len, self.sizes)))
+        self.spaced = [np.array([token.startswith(b" ") for token in side.bytes]) for side in self.sides]
+
+    def cut(self, texts: list[str]) -> tuple[np.ndarray, list[bytes]]:
+        """How many windows each text has, and the token ids of all windows."""
+        tokens = [side.encode(texts) for side in self.sides]
+        sizes = np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
             whole = b" " + text.encode()
-            if not text or any(b"".join(map(side.__getitem__, found[i])) != whole for side, found in zip(sides, tokens)):
+            if text and all(b"".join(map(side.bytes.__getitem__, found[i])) == whole for side, found in zip(self.sides, tokens)):
+                sizes[i] = len(whole)
+            else:
                 tokens[0][i] = tokens[1][i] = []
-        a, b = (Side(found, side) for found, side in zip(tokens, sides))
-        sizes = np.array([len(text.encode()) + 1 if found else 0 for text, found in zip(texts, tokens[0])])
-        cuts = np.zeros((2, int(sizes.sum()) + 1), bool)
-        cuts[0, a.starts[a.spaced]] = True
-        cuts[1, b.starts[b.spaced]] = True
-        shared = cuts[0] & cuts[1]
-        before = np.concatenate([[0], np.cumsum(shared)])
-        bounds = np.concatenate([[0], np.cumsum(sizes)])
-        return np.diff(before[bounds]), list(zip(a.windows(shared), b.windows(shared)))
+        ids = [np.fromiter(chain.from_iterable(found), np.int64) for found in tokens]
+        starts = [np.cumsum(size[i]) - size[i] for i, size in zip(ids, self.sizes)]
+        spaced = np.zeros((2, int(sizes.sum()) + 1), bool)
+        for i, start, marks, at in zip(ids, starts, self.spaced, spaced):
+            at[start[marks[i]]] = True
+        # Both sides spell the same bytes, so tokens that start at one byte follow ends at one byte.
+        anchors = spaced[0] & spaced[1]
+        first = [np.append(np.flatnonzero(anchors[start]), len(i)) for i, start in zip(ids, starts)]
+        window = np.empty(len(ids[0]) + len(ids[1]), np.uint32)
+        window[np.arange(len(ids[0])) + np.repeat(first[1][:-1], np.diff(first[0]))] = ids[0]
+        window[np.arange(len(ids[1])) + np.repeat(first[0][1:], np.diff(first[1]))] = ids[1] + B_SIDE
+        raw, at = window.tobytes(), ((first[0] + first[1]) * 4).tolist()
+        before = np.concatenate([[0], np.cumsum(anchors)])
+        return np.diff(before[np.concatenate([[0], np.cumsum(sizes)])]), [raw[i:j] for i, j in zip(at, at[1:])]
 
 
 class Block:
-    """Documents whose different windows and pairs are listed once."""
+    """Documents whose different windows are aligned once."""
 
     def __init__(self, aligner: Aligner) -> None:
         self.aligner, self.size = aligner, 0
         self.ids, self.counts, self.windows = [], [], []
-        self.number = Cache(lambda _: len(self.number), 1 << 62)
+        self.number: dict[bytes, int] = {}
 
     def add(self, ids: pa.Array, texts: pa.Array) -> None:
         counts, windows = self.aligner.cut(texts.fill_null("").to_pylist())
+        number = self.number
         self.ids.append(ids)
         self.counts.append(counts)
-        self.windows.append(np.fromiter(map(self.number.__getitem__, windows), np.int32, len(windows)))
+        self.windows.append(np.array([number.setdefault(window, len(number)) for window in windows], np.int32))
         self.size += texts.nbytes
 
     def row(self, block: int) -> pa.RecordBatch:
-        remembered, align = self.aligner.remembered, self.aligner.align
-        short = LONGEST_REMEMBERED * 4
-        aligned = [remembered[w] if len(w[0]) <= short else align(w) for w in self.number]
-        n_a, n_b, n_groups, groups, links = zip(*aligned) if aligned else [()] * 5
-        links_of = np.fromiter(map(len, links), np.int64, len(links))
-        windows = np.concatenate(self.windows)
-        pairs, link = np.unique(np.fromiter(chain.from_iterable(links), np.int64), return_inverse=True)
-        times = np.repeat(np.bincount(windows, minlength=len(links)), links_of)
+        windows, tokens = np.concatenate(self.windows), np.frombuffer(b"".join(self.number), np.uint32)
+        aligned = Aligned(tokens, *self.aligner.sizes)
+        times = np.repeat(np.bincount(windows, minlength=len(self.number)), aligned.n_links)
+        pairs, link = np.unique(aligned.pairs(), return_inverse=True)
         totals = np.bincount(link, times, len(pairs)).astype(np.int64)
-        columns = {
-            "ids": pa.concat_arrays(self.ids), "counts": np.concatenate(self.counts).astype(np.int32), "windows": windows,
-            "n_a": n_a, "n_b": n_b, "n_groups": n_groups, "groups": groups,
-            "n_links": links_of.astype(np.int32), "links": link.astype(np.int32), "pairs": pairs, "totals": totals,
-        }
-        kinds = {"n_a": pa.int32(), "n_b": pa.int32(), "n_groups": pa.int32(), "groups": pa.string()}
+        lists = {"ids": pa.concat_arrays(self.ids), "counts": np.concatenate(self.counts).astype(np.int32), "pairs": pairs, "totals": totals}
         row = {"block": pa.array([block], pa.int64())}
-        for name, values in columns.items():
-            values = values if isinstance(values, pa.Array) else pa.array(values, kinds.get(name))
+        for name, values in lists.items():
+            values = values if isinstance(values, pa.Array) else pa.array(values)
             row[name] = pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+        for name, values in (("windows", windows), ("tokens", tokens)):
+            row[name] = pa.array([pa.compress(values.tobytes(), "zstd", asbytes=True)], pa.binary())
+            row[f"{name}_size"] = pa.array([values.nbytes], pa.int64())
         return pa.record_batch(row)
 
 
@@ -187,27 +198,28 @@ def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values)])[np.concatenate([[0], np.cumsum(counts)])])
 
 
-def _numbers(values: pa.Array | None) -> np.ndarray:
-    return np.zeros(0, np.int64) if values is None else values.to_numpy()
-
-
-def _documents(batches: Iterator[pa.RecordBatch], id_col: str) -> Iterator[pa.RecordBatch]:
+def _documents(batches: Iterator[pa.RecordBatch], aligner: Aligner, id_col: str) -> Iterator[pa.RecordBatch]:
     """One row per document from blocks that know the corpus-wide counts of their pairs."""
     for batch in batches:
-        for i in range(batch.num_rows):
-            row = {name: batch.column(name)[i].values for name in batch.schema.names if name != "block"}
-            # Blocks of empty texts have no counts.
-            part = {name: _numbers(values) for name, values in row.items() if name not in ("ids", "groups")}
-            n, most = part["n"][part["links"]], part["most"][part["links"]]
+        for row in (batch.slice(i, 1) for i in range(batch.num_rows)):
+            value = lambda name: row.column(name)[0]
+            windows, tokens = (
+                np.frombuffer(pa.decompress(value(name).as_buffer(), value(f"{name}_size").as_py(), "zstd"), kind)
+                for name, kind in (("windows", np.int32), ("tokens", np.uint32))
+            )
+            aligned = Aligned(tokens, *aligner.sizes)
+            # Blocks of empty texts have no pairs.
+            n, most = (np.zeros(0, np.int64) if value(name).values is None else value(name).values.to_numpy() for name in ("n", "most"))
+            link = np.unique(aligned.pairs(), return_inverse=True)[1]
             of_window = {
-                "n_a": part["n_a"], "n_b": part["n_b"], "n_groups": part["n_groups"], "n_links": part["n_links"],
-                "n_best": _sums(n == most, part["n_links"]), "count_sum": _sums(n, part["n_links"]),
+                "n_a": aligned.n_a, "n_b": aligned.n_b, "n_groups": aligned.n_groups, "n_links": aligned.n_links,
+                "n_best": _sums((n == most)[link], aligned.n_links), "count_sum": _sums(n[link], aligned.n_links),
             }
-            counts, windows = part["counts"], part["windows"]
+            counts, texts = value("counts").values.to_numpy(), aligned.texts(aligner.shown)
             found = {name: pa.array(_sums(values[windows], counts).astype(np.int64)) for name, values in of_window.items()}
-            offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
-            groups = pc.binary_join(pa.ListArray.from_arrays(offsets, row["groups"].take(pa.array(windows))), ";")
-            yield pa.record_batch({id_col: row["ids"], **found, "groups": groups})
+            at, order = np.concatenate([[0], np.cumsum(counts)]).tolist(), windows.tolist()
+            groups = [b"".join([texts[w] for w in order[i:j]])[:-1].decode() for i, j in zip(at, at[1:])]
+            yield pa.record_batch({id_col: value("ids").values, **found, "groups": pa.array(groups, pa.string())})
 
 
 def align_tokens(
@@ -238,9 +250,14 @@ def align_tokens(
         if block.ids:
             yield block.row(number)
 
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _documents(batches, once_per_worker(shared, Aligner), id_col)
+
     kind = docs.schema[id_col].dataType.simpleString()
-    numbers = ", ".join(f"{name} array<int>" for name in ("counts", "windows", "n_a", "n_b", "n_groups"))
-    schema = f"block long, ids array<{kind}>, {numbers}, groups array<string>, n_links array<int>, links array<int>, pairs array<long>, totals array<long>"
+    schema = (
+        f"block long, ids array<{kind}>, counts array<int>, pairs array<long>, totals array<long>, "
+        "windows binary, windows_size long, tokens binary, tokens_size long"
+    )
     texts = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text"))
     blocks = materialize(texts.mapInArrow(cut, schema), new_work_path(spark, "token-windows"))
     found = blocks.select("block", F.explode(F.arrays_zip("pairs", "totals")).alias("_p")).select("block", "_p.pairs", "_p.totals")
@@ -251,6 +268,4 @@ def align_tokens(
     known = known.select("block", F.col("_k.n").alias("n"), F.col("_k.most").alias("most"))
     joined = blocks.drop("pairs", "totals").join(known, "block", "left")
     names = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
-    return joined.mapInArrow(
-        lambda batches: _documents(batches, id_col), f"`{id_col}` {kind}, {', '.join(f'{n} long' for n in names)}, groups string"
-    )
+    return joined.mapInArrow(documents, f"`{id_col}` {kind}, {', '.join(f'{n} long' for n in names)}, groups string")
