@@ -29,7 +29,8 @@ from streamlearn.llm.bpe import byte_symbols, once_per_worker
 from streamlearn.llm.words import chunks
 from streamlearn.session import materialize, new_work_path
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
+ROWS_PER_BATCH = 200
 B_SIDE = 1 << 31
 
 # How byte-level vocabularies cut a text before merging.
@@ -217,9 +218,13 @@ def _documents(batches: Iterator[pa.RecordBatch], aligner: Aligner, id_col: str)
             }
             counts, texts = value("counts").values.to_numpy(), aligned.texts(aligner.shown)
             found = {name: pa.array(_sums(values[windows], counts).astype(np.int64)) for name, values in of_window.items()}
-            at, order = np.concatenate([[0], np.cumsum(counts)]).tolist(), windows.tolist()
-            groups = [b"".join([texts[w] for w in order[i:j]])[:-1].decode() for i, j in zip(at, at[1:])]
-            yield pa.record_batch({id_col: value("ids").values, **found, "groups": pa.array(groups, pa.string())})
+            documents = pa.record_batch({id_col: value("ids").values, **found})
+            at = np.concatenate([[0], np.cumsum(counts)]).tolist()
+            for first in range(0, len(counts), ROWS_PER_BATCH):
+                part = documents.slice(first, ROWS_PER_BATCH)
+                spans = zip(at[first:], at[first + 1 : first + ROWS_PER_BATCH + 1])
+                groups = [b"".join(map(texts.__getitem__, windows[i:j].tolist()))[:-1].decode() for i, j in spans]
+                yield part.append_column("groups", pa.array(groups, pa.string()))
 
 
 def align_tokens(
