@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -48,12 +49,17 @@ class ByteTokens:
         special = {token["content"] for token in config["added_tokens"]}
         ids = {bytes(map(byte_of.get, token)): i for token, i in config["model"]["vocab"].items() if token not in special}
         self.fast = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ids, special_tokens={})
-        self.plain = tokenizers.Tokenizer.from_str(vocabulary)
-        self.plain.encode_special_tokens = True
+        self.vocabulary = vocabulary
         self.bytes = [b""] * (max(ids.values()) + 1)
         for token, i in ids.items():
             self.bytes[i] = token
 
+    @cached_property
+    def plain(self) -> tokenizers.Tokenizer:
+        tokenizer = tokenizers.Tokenizer.from_str(self.vocabulary)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [self.encode_text(" " + text) for text in texts]
 
@@ -199,32 +205,31 @@ def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values)])[np.concatenate([[0], np.cumsum(counts)])])
 
 
-def _documents(batches: Iterator[pa.RecordBatch], aligner: Aligner, id_col: str) -> Iterator[pa.RecordBatch]:
+def _documents(blocks: pa.Table, aligner: Aligner, id_col: str) -> Iterator[pa.RecordBatch]:
     """One row per document from blocks that know the corpus-wide counts of their pairs."""
-    for batch in batches:
-        for row in (batch.slice(i, 1) for i in range(batch.num_rows)):
-            value = lambda name: row.column(name)[0]
-            windows, tokens = (
-                np.frombuffer(pa.decompress(value(name).as_buffer(), value(f"{name}_size").as_py(), "zstd"), kind)
-                for name, kind in (("windows", np.int32), ("tokens", np.uint32))
-            )
-            aligned = Aligned(tokens, *aligner.sizes)
-            # Blocks of empty texts have no pairs.
-            n, most = (np.zeros(0, np.int64) if value(name).values is None else value(name).values.to_numpy() for name in ("n", "most"))
-            link = np.unique(aligned.pairs(), return_inverse=True)[1]
-            of_window = {
-                "n_a": aligned.n_a, "n_b": aligned.n_b, "n_groups": aligned.n_groups, "n_links": aligned.n_links,
-                "n_best": _sums((n == most)[link], aligned.n_links), "count_sum": _sums(n[link], aligned.n_links),
-            }
-            counts, texts = value("counts").values.to_numpy(), aligned.texts(aligner.shown)
-            found = {name: pa.array(_sums(values[windows], counts).astype(np.int64)) for name, values in of_window.items()}
-            documents = pa.record_batch({id_col: value("ids").values, **found})
-            at = np.concatenate([[0], np.cumsum(counts)]).tolist()
-            for first in range(0, len(counts), ROWS_PER_BATCH):
-                part = documents.slice(first, ROWS_PER_BATCH)
-                spans = zip(at[first:], at[first + 1 : first + ROWS_PER_BATCH + 1])
-                groups = [b"".join(map(texts.__getitem__, windows[i:j].tolist()))[:-1].decode() for i, j in spans]
-                yield part.append_column("groups", pa.array(groups, pa.string()))
+    for row in range(blocks.num_rows):
+        value = lambda name: blocks.column(name)[row]
+        windows, tokens = (
+            np.frombuffer(pa.decompress(value(name).as_buffer(), value(f"{name}_size").as_py(), "zstd"), kind)
+            for name, kind in (("windows", np.int32), ("tokens", np.uint32))
+        )
+        aligned = Aligned(tokens, *aligner.sizes)
+        # Blocks of empty texts have no pairs.
+        n, most = (np.zeros(0, np.int64) if value(name).values is None else value(name).values.to_numpy() for name in ("n", "most"))
+        link = np.unique(aligned.pairs(), return_inverse=True)[1]
+        of_window = {
+            "n_a": aligned.n_a, "n_b": aligned.n_b, "n_groups": aligned.n_groups, "n_links": aligned.n_links,
+            "n_best": _sums((n == most)[link], aligned.n_links), "count_sum": _sums(n[link], aligned.n_links),
+        }
+        counts, texts = value("counts").values.to_numpy(), aligned.texts(aligner.shown)
+        found = {name: pa.array(_sums(values[windows], counts).astype(np.int64)) for name, values in of_window.items()}
+        documents = pa.record_batch({id_col: value("ids").values, **found})
+        at = np.concatenate([[0], np.cumsum(counts)]).tolist()
+        for first in range(0, len(counts), ROWS_PER_BATCH):
+            part = documents.slice(first, ROWS_PER_BATCH)
+            spans = zip(at[first:], at[first + 1 : first + ROWS_PER_BATCH + 1])
+            groups = [b"".join(map(texts.__getitem__, windows[i:j].tolist()))[:-1].decode() for i, j in spans]
+            yield part.append_column("groups", pa.array(groups, pa.string()))
 
 
 def align_tokens(
@@ -255,8 +260,8 @@ def align_tokens(
         if block.ids:
             yield block.row(number)
 
-    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _documents(batches, once_per_worker(shared, Aligner), id_col)
+    def documents(blocks: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_documents(blocks, once_per_worker(shared, Aligner), id_col))
 
     kind = docs.schema[id_col].dataType.simpleString()
     schema = (
@@ -273,4 +278,5 @@ def align_tokens(
     known = known.select("block", F.col("_k.n").alias("n"), F.col("_k.most").alias("most"))
     joined = blocks.drop("pairs", "totals").join(known, "block", "left")
     names = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
-    return joined.mapInArrow(documents, f"`{id_col}` {kind}, {', '.join(f'{n} long' for n in names)}, groups string")
+    # Grouped, each block travels to Python on its own.
+    return joined.groupBy("block").applyInArrow(documents, f"`{id_col}` {kind}, {', '.join(f'{n} long' for n in names)}, groups string")
