@@ -53,16 +53,19 @@ def message_features(
     carry: tuple[str, ...] = ("split", "label"),
     analyzer="clean",
     reuse: bool = True,
+    messages: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """(messages, hashed features) for the chosen fields of every message.
 
+    ``messages`` are those of the spam dataset unless given.
+
     With ``reuse`` the feature table is written once to the work folder and
     read back: model fitting, the variance floor, the broadcast size check
     and scoring all reuse it, and tokenizing the corpus once is the expensive
     part. A caller that reads the features once passes ``reuse=False``.
     """
     stop = english_stop_words(spark, data_dir)
-    messages = labelled_messages(spark, data_dir)
+    messages = labelled_messages(spark, data_dir) if messages is None else messages
     tokens = clean_token_columns(by_document(messages, "msg_id"), stop, analyzer)
     feats = hash_features(
         tokens,
