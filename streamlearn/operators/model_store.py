@@ -79,6 +79,15 @@ class VersionedStore:
         row = self.manifests().orderBy(F.col("version").desc()).limit(1).collect()
         return row[0].asDict() if row else None
 
+    def has_source(self, source: str) -> bool:
+        """Whether a committed version came from this batch."""
+        return not self.manifests().where(F.col("source") == source).isEmpty()
+
+    def commit_next(self, df: DataFrame, **manifest) -> int:
+        """Commit ``df`` under the number after the newest one; see ``commit``."""
+        latest = self.latest()
+        return self.commit(df, latest["version"] + 1 if latest else 1, **manifest)
+
     def _write_manifests(self, rows: list[tuple], params: dict | None = None) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         text = json.dumps(params, sort_keys=True) if params else None

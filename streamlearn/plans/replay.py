@@ -62,20 +62,24 @@ def replay_messages_as_envelopes(spark: SparkSession, data_dir: str, size: int =
     return table.select(*FILE_KEY, "batch_no", "n_records", "first_line_no", "envelope")
 
 
-def replay_csv_as_envelopes(spark: SparkSession, data_dir: str, size: int = BATCH_SIZE) -> DataFrame:
-    """Columnar envelopes of 100 well-formed records per raw CSV file."""
-    files = read_table(spark, data_dir, "csv_files")
+def csv_envelopes(files: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+    """Envelopes of raw CSV files' well-formed records: file_id, batch_no, n_records, envelope."""
     recs = parsed_records(files, ("file_id",))
     good = F.transform(
         F.filter("records", lambda r: r["n_fields"] == 3), lambda r: parse_record(r["text"])
     )
     batches = recs.select("file_id", F.explode(in_row_batches(good, size)).alias("_b"))
-    envelopes = batches.select(
+    return batches.select(
         "file_id",
         "_b.batch_no",
         F.size("_b.items").cast("int").alias("n_records"),
         columnar_envelope(F.col("_b.items"), {f: f for f in POSITIONAL_FIELDS}).alias("envelope"),
     )
+
+
+def replay_csv_as_envelopes(spark: SparkSession, data_dir: str, size: int = BATCH_SIZE) -> DataFrame:
+    """Columnar envelopes of 100 well-formed records per raw CSV file."""
+    envelopes = csv_envelopes(read_table(spark, data_dir, "csv_files"), size)
     out = new_work_path(spark, "csv-envelopes")
     table = materialize(envelopes, f"{out}/table")
     write_envelopes(table, f"{out}/lines")

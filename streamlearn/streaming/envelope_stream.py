@@ -15,21 +15,22 @@ from streamlearn.sources import envelopes as env
 from streamlearn.streaming.sink import QueryIdentity
 
 RECORD_ID = "rid"
+TRAIN_TOPIC = "spam-train"
+TEST_TOPIC = "spam-test"
 
 
 def envelope_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int = 1
+    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = 1
 ) -> DataFrame:
     """Streaming DataFrame of envelope rows from Parquet files in ``folder``.
 
-    The schema is declared, so no micro-batch infers one.
+    The schema is declared, so no micro-batch infers one. Without a number of files
+    per trigger, all files that are there make up one micro-batch.
     """
-    return (
-        spark.readStream.schema(env.ENVELOPE_TABLE_SCHEMA)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+    reader = spark.readStream.schema(env.ENVELOPE_TABLE_SCHEMA).option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
 
 
 def envelope_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +61,11 @@ def run_micro_batches(
     identity = QueryIdentity(checkpoint)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        key = identity.batch_key(batch.sparkSession, batch_id)
         batch = batch.persist()
         try:
-            process(batch, batch_id, key)
+            # Counting reads every partition, which a stream that keeps state needs even if nothing is done.
+            if batch.count():
+                process(batch, batch_id, identity.batch_key(batch.sparkSession, batch_id))
         finally:
             batch.unpersist()
 
@@ -80,11 +80,9 @@ def run_micro_batches(
     return query
 
 
-def fresh_envelopes(batch: DataFrame, seen: DataFrame, topic: str | None = None) -> DataFrame:
-    """Envelopes of ``topic`` not ingested before, each env_id once."""
-    if topic is not None:
-        batch = batch.where(F.col("topic") == topic)
-    return batch.dropDuplicates(["env_id"]).join(seen.select("env_id"), "env_id", "left_anti")
+def each_envelope_once(stream: DataFrame) -> DataFrame:
+    """The stream without envelopes that came before; Spark's state store remembers their ids."""
+    return stream.dropDuplicates(["env_id"])
 
 
 def record_id() -> Column:
@@ -92,26 +90,26 @@ def record_id() -> Column:
     return F.concat_ws(":", F.col("env_id").cast("string"), F.col("pos").cast("string"))
 
 
-def labelled_records(envelopes: DataFrame) -> DataFrame:
-    """Records with normalised spam/ham labels and guarded text.
+def stream_records(parsed: DataFrame) -> DataFrame:
+    """All records of parsed envelopes (see ``with_parsed``) with guarded text.
 
-    Columns: rid, env_id, pos, subject, body, label. Rows with other labels
-    are skipped.
+    Columns: rid, env_id, pos, subject, body, label (spam, ham or null).
     """
-    records = env.unpack(env.with_parsed(envelopes))
-    return (
-        records.select(
-            record_id().alias(RECORD_ID),
-            "env_id",
-            "pos",
-            guard_missing_text("subject").alias("subject"),
-            guard_missing_text("body").alias("body"),
-            normalise_label("label").alias("label"),
-        )
-        .where(F.col("label").isNotNull())
+    return env.unpack(parsed, keep=("env_id",)).select(
+        record_id().alias(RECORD_ID),
+        "env_id",
+        "pos",
+        guard_missing_text("subject").alias("subject"),
+        guard_missing_text("body").alias("body"),
+        normalise_label("label").alias("label"),
     )
 
 
+def labelled_records(envelopes: DataFrame) -> DataFrame:
+    """Records as ``stream_records`` gives them, those with other labels skipped."""
+    return stream_records(env.with_parsed(envelopes)).where(F.col("label").isNotNull())
+
+
 def with_clean_tokens(records: DataFrame, stop_words) -> DataFrame:
     """Records with clean-analyzer ``subject_tokens`` and ``body_tokens``."""
     return remove_words(
