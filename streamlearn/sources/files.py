@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,14 +78,13 @@ def append_metrics(report: DataFrame, path: str, text_path: str | None = None) -
     ``report`` needs model, batch_id, precision, recall, f1, accuracy. The
     table is partitioned by model and batch_id with dynamic overwrite, so a
     replayed batch is idempotent. ``text_path`` also writes the four numbers
-    space-separated per line, the log format.
+    space-separated per line, the log format, in one folder per model and batch.
     """
-    (
-        report.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("model", "batch_id")
-        .parquet(path)
-    )
+
+    def replacing(rows: DataFrame) -> DataFrameWriter:
+        return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("model", "batch_id")
+
+    replacing(report).parquet(path)
     if text_path is not None:
         line = F.concat_ws(" ", *[F.col(c).cast("string") for c in metric_logs.METRIC_NAMES])
-        report.select(line.alias("value"), "model").write.mode("append").partitionBy("model").text(text_path)
+        replacing(report.select(line.alias("value"), "model", "batch_id")).text(text_path)

@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from streamlearn.plans import clusters
 from streamlearn.sources.files import (
     append_metrics,
     concat_splits,
@@ -51,3 +52,24 @@ def test_concat_splits_and_metrics_sink(spark):
     append_metrics(report, os.path.join(out, "table"))
     append_metrics(report.where(F.col("batch_id") == 2), os.path.join(out, "table"))
     assert spark.read.parquet(os.path.join(out, "table")).count() == 2
+
+
+def test_a_replayed_batch_does_not_repeat_its_log_lines(spark, tmp_path):
+    report = spark.createDataFrame(
+        [("sgd", 1, 0.5, 0.25, 0.75, 1.0), ("sgd", 2, 1.0, 1.0, 1.0, 1.0)],
+        "model string, batch_id long, precision double, recall double, f1 double, accuracy double",
+    )
+    for rows in (report, report.where("batch_id = 2")):
+        append_metrics(rows, f"{tmp_path}/table", f"{tmp_path}/log")
+    lines = spark.read.text(f"{tmp_path}/log").select("batch_id", "value").collect()
+    assert sorted(map(tuple, lines)) == [(1, "0.5 0.25 0.75 1.0"), (2, "1.0 1.0 1.0 1.0")]
+
+
+def test_identical_texts_form_one_cluster(spark, tmp_path):
+    """Made-up messages: one text many times, and one without any terms."""
+    rows = [(i, "spam", "train" if i < 6 else "test", i, "s", "win a prize" if i % 4 else "", "spam") for i in range(9)]
+    schema = "msg_id long, dataset string, split string, line_no long, subject string, body string, label string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/messages.parquet")
+    spark.createDataFrame([("a", "en")], "word string, lang string").write.parquet(f"{tmp_path}/stop_words.parquet")
+    assert {row.cluster for row in clusters.kmeans_assign(spark, str(tmp_path)).collect()} == {0}
+    assert {row.n for row in clusters.kmeans_minibatch_train(spark, str(tmp_path)).collect()} == {6}
