@@ -53,6 +53,8 @@ def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from four fifths of the labelled ones."""
     texts = quality.text_statistics(read_table(spark, data_dir, "documents"))
+    # Counting, learning and scoring all read the statistics.
+    texts = materialize(texts, new_work_path(spark, "text-statistics"))
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality").where(id_fold(5) != 0)
     model = quality.fit_quality(texts.join(labels, "doc_id"), "quality")
     scored = texts.select("doc_id", (id_fold(5) == 0).alias("held_out"), model.score().alias("score"))

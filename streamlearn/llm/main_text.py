@@ -2,7 +2,7 @@
 
 What a site repeats on many pages (menus, banners, notices) is its template.
 Every element is hashed with all that it contains, Spark counts on how many
-pages of a host each hash occurs, and elements that recur often are deleted.
+different pages of a host each hash occurs, and elements that recur are deleted.
 Elements that the markup itself declares to be something else than the article
 (navigation, forms, adverts, comments, ...) are deleted in any case, and if a
 page marks its article, only that part is read. Paragraphs and headings of a
@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
@@ -25,19 +27,17 @@ from pyspark.sql import functions as F
 from streamlearn.session import materialize, new_work_path
 
 RECURRING_PAGES = 5
-RECURRING_SHARE = 0.2
 
-_MARKUP = re.compile(
-    r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>"']|"[^"]*"|'[^']*')*)>|[^<]+|<""",
-    re.DOTALL,
-)
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
+_QUOTES_ENDS = re.compile("""[>"']""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_OTHER_PARTS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|header|masthead|footer|sidebar|"
-    r"related|share|social|cookies?|consent|notice|popup|newsletter|subscribe|comments?|disqus|replies)(?:$|[\s_-])",
-    re.IGNORECASE,
-)
+# Class names, ids and roles that don't occur in an article.
+OTHER_PARTS = {
+    "ad", "ads", "advert", "advertisement", "sponsored", "banner", "nav", "navbar", "navigation", "menu", "breadcrumbs",
+    "masthead", "sidebar", "cookie-banner", "cookie-notice", "newsletter", "comments", "disqus_thread", "contentinfo", "complementary",
+}
 RAW_TEXT = {"script", "style", "textarea", "title", "noscript", "template", "iframe"}
+_RAW_ENDS = {tag: re.compile(f"</{tag}", re.IGNORECASE) for tag in RAW_TEXT}
 NOT_ARTICLE = RAW_TEXT | {"head", "nav", "header", "footer", "aside", "form", "button", "select", "svg", "dialog", "menu"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {
@@ -47,6 +47,52 @@ INLINE = {
 TEXT_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "blockquote", "pre", "td", "th", "dt", "dd", "figcaption"}
 
 
+def tag_ends(source: str) -> tuple[list[int], list[int]]:
+    """Places of ``>`` and quotes, and for each the ``>`` that ends a tag open there, or -1.
+
+    Quoted text can't end a tag. Read from the end, each place is looked at once.
+    """
+    places = [match.start() for match in _QUOTES_ENDS.finditer(source)]
+    ends, following = [-1] * (len(places) + 1), {}
+    for i in range(len(places) - 1, -1, -1):
+        mark = source[places[i]]
+        if mark == ">":
+            ends[i] = places[i]
+        else:
+            ends[i] = ends[following[mark] + 1] if mark in following else -1
+            following[mark] = i
+    return places, ends
+
+
+def markup(source: str) -> Generator[tuple[int, str, bool, str, str], int | None]:
+    """Text and tags in page order: position behind it, text, whether an end tag, tag name and attributes.
+
+    Comments and declarations are left out. A ``<`` that opens nothing is text. The
+    caller may send a position from which to go on.
+    """
+    places, ends = tag_ends(source)
+    at, last_end = 0, source.rfind(">")
+    while at < len(source):
+        text, tag = "", None
+        if source.startswith("<!--", at):
+            stop = source.find("-->", at)
+            at = stop + 3 if stop >= 0 else len(source)
+            continue
+        if source.startswith(("<!", "<?"), at) and at < last_end:
+            at = source.find(">", at) + 1
+            continue
+        if source[at] == "<" and (tag := _TAG.match(source, at)):
+            stop = ends[bisect_left(places, tag.end())]
+            tag = tag if stop >= 0 else None
+        if tag:
+            found = stop + 1, "", bool(tag[1]), tag[2].lower(), source[tag.end() : stop]
+        else:
+            stop = source.find("<", at + 1)
+            stop = at + 1 if source[at] == "<" else stop if stop >= 0 else len(source)
+            found = stop, source[at:stop], False, "", ""
+        at = (yield found) or found[0]
+
+
 @dataclass
 class Element:
     tag: str
@@ -57,6 +103,11 @@ class Element:
     holds_article: bool = False
     dropped: bool = False
     key: int = 0
+    in_template: bool = False
+
+    def __post_init__(self) -> None:
+        # The block that an inline element stands in.
+        self.block: Element = self.parent.block if self.parent and self.tag in INLINE else self
 
     def close(self) -> None:
         """Hash the element with all that it contains."""
@@ -79,69 +130,64 @@ class Page:
         self.elements = [Element("", None)]
         self.blocks: list[tuple[Element, list[str]]] = []
         self.has_article = False
-        open_element, fresh, at = self.elements[0], True, 0
-        while match := _MARKUP.match(source, at):
-            at, tag = match.end(), (match["tag"] or "").lower()
+        self.open_tags = Counter[str]()
+        open_element, fresh, skip = self.elements[0], True, None
+        pieces = markup(source)
+        while piece := next_piece(pieces, skip):
+            at, text, ends, tag, attrs = piece
+            skip = None
             if not tag:
-                text = match[0]
-                if not text.startswith(("<!", "<?")):
-                    if fresh or self.blocks[-1][0] is not self.block_of(open_element):
-                        self.blocks.append((self.block_of(open_element), []))
-                        fresh = False
-                    self.blocks[-1][1].append(text)
-                    open_element.content.append(text)
+                if fresh or self.blocks[-1][0] is not open_element.block:
+                    self.blocks.append((open_element.block, []))
+                    fresh = False
+                self.blocks[-1][1].append(text)
+                open_element.content.append(text)
                 continue
             if tag == "br":
                 if self.blocks and not fresh:
                     self.blocks[-1][1].append(" ")
                 continue
             fresh = fresh or tag not in INLINE
-            if match["end"]:
+            if ends:
                 open_element = self.end(open_element, tag)
             elif tag not in EMPTY:
-                open_element = self.start(open_element, tag, match["attrs"])
+                open_element = self.start(open_element, tag, attrs)
                 if tag in RAW_TEXT:
-                    stop = re.compile(f"</{tag}", re.IGNORECASE).search(source, at)
-                    at = stop.start() if stop else len(source)
+                    stop = _RAW_ENDS[tag].search(source, at)
+                    skip = stop.start() if stop else len(source)
         while open_element:
             open_element.close()
             open_element = open_element.parent
 
-    def block_of(self, element: Element) -> Element:
-        while element.tag in INLINE and element.parent:
-            element = element.parent
-        return element
-
     def start(self, parent: Element, tag: str, attrs: str) -> Element:
         if tag not in INLINE:
             # A new block ends an open paragraph, and an item the item before it.
-            above = self.block_of(parent)
+            above = parent.block
             if above.tag == "p" or above.tag == tag == "li":
                 parent = self.end(parent, above.tag)
         names = " ".join("".join(m) for m in _NAMES.findall(attrs)) if attrs else ""
         article = tag in ("article", "main")
         self.has_article |= article
-        dropped = parent.dropped or tag in NOT_ARTICLE or (not article and bool(names) and bool(_OTHER_PARTS.search(names)))
+        dropped = parent.dropped or tag in NOT_ARTICLE or (not article and not OTHER_PARTS.isdisjoint(names.lower().split()))
         element = Element(tag, parent, names, [], parent.in_article or article, article or tag in ("html", "body"), dropped)
         above = parent
         while article and above and not above.holds_article:
             above.holds_article = True
             above = above.parent
         self.elements.append(element)
+        self.open_tags[tag] += 1
         return element
 
     def end(self, element: Element, tag: str) -> Element:
         """Close elements up to the innermost open ``tag``; an end without a start does nothing."""
-        found: Element | None = element
-        while found and found.tag != tag:
-            found = found.parent
-        if not found or not found.parent:
+        if not self.open_tags[tag]:
             return element
-        while element is not found:
+        while True:
             element.close()
+            self.open_tags[element.tag] -= 1
+            if element.tag == tag:
+                return element.parent
             element = element.parent
-        element.close()
-        return element.parent
 
     def template_keys(self) -> list[int]:
         """Hashes of the elements that could belong to the site's template."""
@@ -149,20 +195,23 @@ class Page:
 
     def text(self, template: set[int]) -> str:
         """The article's blocks, one per line."""
+        for element in self.elements[1:]:
+            element.in_template = element.parent.in_template or (element.key in template and element.may_be_template())
         lines = []
         for element, parts in self.blocks:
-            if element.dropped or (self.has_article and not element.in_article) or self.in_template(element, template):
+            if element.dropped or (self.has_article and not element.in_article) or element.in_template:
                 continue
             if line := " ".join(html.unescape("".join(parts)).split()):
                 lines.append(line)
         return "\n".join(lines)
 
-    def in_template(self, element: Element | None, template: set[int]) -> bool:
-        while template and element:
-            if element.key in template and element.may_be_template():
-                return True
-            element = element.parent
-        return False
+
+def next_piece(pieces: Generator, skip: int | None):
+    """The next piece of markup, or None at the end; ``skip`` is where to go on, if not right behind the last one."""
+    try:
+        return next(pieces) if skip is None else pieces.send(skip)
+    except StopIteration:
+        return None
 
 
 def host_of(url: str | None) -> str:
@@ -174,13 +223,16 @@ def host_of(url: str | None) -> str:
 
 def _element_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, hosts, keys = [], [], []
+        ids, hosts, keys, contents = [], [], [], []
         for page, url, source in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            found = Page(source or "").template_keys()
-            ids += [page] * (len(found) + 1)
-            hosts += [host_of(url)] * (len(found) + 1)
-            keys += [None, *found]
-        yield pa.record_batch({"id": pa.array(ids, batch.column(0).type), "host": pa.array(hosts), "key": pa.array(keys, pa.int64())})
+            parsed = Page(source or "")
+            found = parsed.template_keys()
+            ids += [page] * len(found)
+            hosts += [host_of(url)] * len(found)
+            keys += found
+            contents += [parsed.elements[0].key] * len(found)
+        columns = {"host": pa.array(hosts, pa.string()), "key": pa.array(keys, pa.int64()), "content": pa.array(contents, pa.int64())}
+        yield pa.record_batch({"id": pa.array(ids, batch.column(0).type), **columns})
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +246,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     """Main text of every page.
 
     An element belongs to the template of its host if it recurs on at least
-    ``RECURRING_PAGES`` pages and on ``RECURRING_SHARE`` of the host's pages.
+    ``RECURRING_PAGES`` pages with different content; copies of a page count once.
     Character references are decoded, white space inside a block becomes one
     space and blocks are joined by a line break. Returns one row per input row:
     the id, the url and ``text``, empty for null, empty and blank pages. Pages
@@ -202,17 +254,13 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     """
     pages = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
     kind = pages.schema["id"].dataType.simpleString()
-    found = pages.mapInArrow(_element_keys, f"id {kind}, host string, key long")
+    found = pages.mapInArrow(_element_keys, f"id {kind}, host string, key long, content long")
     found = materialize(found, new_work_path(pages.sparkSession, "page-elements"))
-    # The row without a key counts the host's pages.
-    counts = found.groupBy("host", "key").agg(F.count("*").alias("pages"))
-    sizes = counts.where("key is null").select("host", F.col("pages").alias("all_pages"))
-    template = counts.where(F.col("pages") >= RECURRING_PAGES).join(sizes, "host").where(
-        F.col("pages") >= RECURRING_SHARE * F.col("all_pages")
-    )
-    marked = found.join(template.select("host", "key"), ["host", "key"]).groupBy("id").agg(F.collect_set("key").alias("template"))
+    # Copies of a page are dropped first, which spreads an element that a whole host shares.
+    template = found.select("host", "key", "content").distinct().groupBy("host", "key").count().where(F.col("count") >= RECURRING_PAGES)
+    marked = found.join(template, ["host", "key"]).groupBy(F.col("id").alias("marked")).agg(F.collect_set("key").alias("template"))
     return (
-        pages.join(marked, "id", "left")
+        pages.join(marked, F.col("id").eqNullSafe(F.col("marked")), "left")
         .select("id", "url", "html", "template")
         .mapInArrow(_texts, f"id {kind}, url string, text string")
         .select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text")

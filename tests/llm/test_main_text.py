@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import time
+
+import pytest
 from pyspark.sql import SparkSession
 
-from streamlearn.llm.main_text import extract_main_text
+from streamlearn.llm.main_text import Page, extract_main_text
 
 MENU = "<nav><ul><li><a href=/>Home</a><li>About</ul></nav>"
 
@@ -34,3 +37,32 @@ def test_recurring_elements_are_removed(spark: SparkSession) -> None:
 def test_paragraphs_of_repeated_articles_stay(spark: SparkSession) -> None:
     pages = [(k, "http://a.example/", "<article><p>Same story</p></article>") for k in range(8)]
     assert set(texts(spark, pages).values()) == {"Same story"}
+
+
+def test_copies_of_a_page_are_no_template_and_ids_may_be_null(spark: SparkSession) -> None:
+    story = "<div><p>Same story</p></div>"
+    assert set(texts(spark, [(k, "http://a.example/", story) for k in range(8)]).values()) == {"Same story"}
+    page = "<div class=box><p>Welcome</p></div><div><p>Story {}</p></div>"
+    found = texts(spark, [(k or None, "http://a.example/", page.format(k)) for k in range(7)])
+    assert found[None] == "Story 0"
+
+
+def test_article_parts_with_names_like_page_parts_stay(spark: SparkSession) -> None:
+    page = "<article><div class='entry-header'><h2>Sub</h2></div><p class='notice-period'>Four weeks</p><div class='x ad'>Buy</div></article>"
+    assert texts(spark, [(1, "http://a.example/", page)]) == {1: "Sub\nFour weeks"}
+
+
+@pytest.mark.parametrize(
+    "part", ["<a ", "<a '", '<a ">" ', "<", "<!", "<!--", "<b>x", "<div>", "</x>", "<div></x>", "<script>", "<p>a</b>"]
+)
+def test_time_grows_with_the_length(part: str) -> None:
+    """A page of a million characters takes seconds, however broken it is."""
+    start = time.process_time()
+    Page(part * (1_000_000 // len(part))).text({1})
+    assert time.process_time() - start < 30
+
+
+def test_broken_markup() -> None:
+    assert Page("a < b <p>x</p> <a 'c").text(set()) == "a < b\nx\n<a 'c"
+    assert Page("<p title='a > b'>x</p><i title=\"it's\">y</i>").text(set()) == "x\ny"
+    assert Page("<title>no</title>yes<!-- no --><!doctype no><style>p > a {}").text(set()) == "yes"
