@@ -48,12 +48,15 @@ class ByteTokens:
         config = json.loads(vocabulary)
         special = {token["content"] for token in config["added_tokens"]}
         ids = {bytes(map(byte_of.get, token)): i for token, i in config["model"]["vocab"].items() if token not in special}
-        self.fast = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ids, special_tokens={})
-        self.vocabulary = vocabulary
+        self.ids, self.vocabulary = ids, vocabulary
         self.bytes = [b""] * (max(ids.values()) + 1)
         for token, i in ids.items():
             self.bytes[i] = token
 
+    @cached_property
+    def fast(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=self.ids, special_tokens={})
+
     @cached_property
     def plain(self) -> tokenizers.Tokenizer:
         tokenizer = tokenizers.Tokenizer.from_str(self.vocabulary)
@@ -138,7 +141,6 @@ class Aligner:
     def __init__(self, files: tuple[str, bytes]) -> None:
         self.sides = ByteTokens(files[0]), PieceTokens(files[1])
         self.sizes = [np.array([len(token) for token in side.bytes]) for side in self.sides]
-        self.shown = shown_ids(max(map(len, self.sizes)))
         self.spaced = [np.array([token.startswith(b" ") for token in side.bytes]) for side in self.sides]
 
     def cut(self, texts: list[str]) -> tuple[np.ndarray, list[bytes]]:
@@ -205,15 +207,18 @@ def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values)])[np.concatenate([[0], np.cumsum(counts)])])
 
 
-def _documents(blocks: pa.Table, aligner: Aligner, id_col: str) -> Iterator[pa.RecordBatch]:
-    """One row per document from blocks that know the corpus-wide counts of their pairs."""
+def _documents(blocks: pa.Table, sizes: list[np.ndarray], shown: list[bytes], id_col: str) -> Iterator[pa.RecordBatch]:
+    """One row per document from blocks that know the corpus-wide counts of their pairs.
+
+    ``sizes`` are the lengths of both sides' tokens and ``shown`` the result of ``shown_ids``.
+    """
     for row in range(blocks.num_rows):
         value = lambda name: blocks.column(name)[row]
         windows, tokens = (
             np.frombuffer(pa.decompress(value(name).as_buffer(), value(f"{name}_size").as_py(), "zstd"), kind)
             for name, kind in (("windows", np.int32), ("tokens", np.uint32))
         )
-        aligned = Aligned(tokens, *aligner.sizes)
+        aligned = Aligned(tokens, *sizes)
         # Blocks of empty texts have no pairs.
         n, most = (np.zeros(0, np.int64) if value(name).values is None else value(name).values.to_numpy() for name in ("n", "most"))
         link = np.unique(aligned.pairs(), return_inverse=True)[1]
@@ -221,7 +226,7 @@ def _documents(blocks: pa.Table, aligner: Aligner, id_col: str) -> Iterator[pa.R
             "n_a": aligned.n_a, "n_b": aligned.n_b, "n_groups": aligned.n_groups, "n_links": aligned.n_links,
             "n_best": _sums((n == most)[link], aligned.n_links), "count_sum": _sums(n[link], aligned.n_links),
         }
-        counts, texts = value("counts").values.to_numpy(), aligned.texts(aligner.shown)
+        counts, texts = value("counts").values.to_numpy(), aligned.texts(shown)
         found = {name: pa.array(_sums(values[windows], counts).astype(np.int64)) for name, values in of_window.items()}
         documents = pa.record_batch({id_col: value("ids").values, **found})
         at = np.concatenate([[0], np.cumsum(counts)]).tolist()
@@ -260,8 +265,12 @@ def align_tokens(
         if block.ids:
             yield block.row(number)
 
+    # The last step needs no tokenizers, only the lengths of their tokens.
+    sizes = spark.sparkContext.broadcast(Aligner((byte_vocabulary, piece_model)).sizes)
+
     def documents(blocks: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_documents(blocks, once_per_worker(shared, Aligner), id_col))
+        shown = once_per_worker(sizes, lambda lengths: shown_ids(max(map(len, lengths))))
+        return pa.Table.from_batches(_documents(blocks, sizes.value, shown, id_col))
 
     kind = docs.schema[id_col].dataType.simpleString()
     schema = (
