@@ -161,7 +161,9 @@ class WordEncoder(dict):
         plain = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
         if len(self) >= CACHED_WORDS:
             self.clear()
-        self[word] = out = b"".join(map(self.piece_ids.__getitem__, self.pieces.findall(plain)))
+        # Letters alone are one piece.
+        pieces = (plain,) if plain.isalpha() else self.pieces.findall(plain)
+        self[word] = out = b"".join(map(self.piece_ids.__getitem__, pieces))
         return out
 
     def encode(self, text: str) -> bytes:
