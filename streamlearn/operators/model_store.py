@@ -11,6 +11,9 @@ Layout below a store root:
   written by one job, as tables with a ``version`` column sorted by version
   (one folder per version would mean millions of folders for a large input;
   sorted files let readers skip row groups by version instead).
+* ``merged/<run>/`` and ``merges/``: all deltas up to some version as one table,
+  and one row for each such table that is complete. Loading starts from the newest
+  and reads only the deltas after it.
 
 All I/O goes through Spark, so a store can live on any file system the
 cluster reads. Re-committing a version overwrites its folder, which makes a
@@ -44,6 +47,11 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+MERGE_SCHEMA = "version long, folder string"
+MERGE_EVERY = 100
+"""Deltas that a stream adds before they are merged: the most that loading reads."""
+
+
 class VersionedStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -83,10 +91,16 @@ class VersionedStore:
         """Whether a committed version came from this batch."""
         return not self.manifests().where(F.col("source") == source).isEmpty()
 
-    def commit_next(self, df: DataFrame, **manifest) -> int:
-        """Commit ``df`` under the number after the newest one; see ``commit``."""
+    def commit_next(self, df: DataFrame, merge_keys: tuple[str, ...] = (), **manifest) -> int:
+        """Commit ``df`` under the number after the newest one; see ``commit``.
+
+        With ``merge_keys``, deltas are merged each ``MERGE_EVERY`` versions; see ``compact``.
+        """
         latest = self.latest()
-        return self.commit(df, latest["version"] + 1 if latest else 1, **manifest)
+        version = self.commit(df, latest["version"] + 1 if latest else 1, **manifest)
+        if merge_keys and version % MERGE_EVERY == 0:
+            self.compact(merge_keys)
+        return version
 
     def _write_manifests(self, rows: list[tuple], params: dict | None = None) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -155,11 +169,55 @@ class VersionedStore:
         """
         if not keys:
             return self.spark.read.parquet(f"{self.data_path}/version={version}")
-        rows = self.committed_rows(version).drop("version")
-        return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in keys))
+        return self.history(keys, version).drop("n_versions", "last_version")
+
+    def history(self, keys: tuple[str, ...], upto: int | None = None) -> DataFrame:
+        """The sum of all deltas up to a version, and which of them changed each row.
+
+        ``n_versions`` counts the versions that hold a row with these keys, and
+        ``last_version`` is the newest of them. A version has at most one row per key.
+        """
+        merge = self._newest_merge(upto)
+        rows = self.committed_rows(upto, after=merge["version"] if merge else None)
+        rows = rows.withColumn("n_versions", F.lit(1).cast("long")).withColumnRenamed("version", "last_version")
+        rows = rows.withColumn("last_version", F.col("last_version").cast("long"))
+        if merge:
+            rows = rows.unionByName(self.spark.read.parquet(f"{self.root}/merged/{merge['folder']}"))
+        sums = [F.sum(c).alias(c) for c in rows.columns if c not in (*keys, "last_version")]
+        return rows.groupBy(*keys).agg(*sums, F.max("last_version").alias("last_version"))
+
+    def _newest_merge(self, upto: int | None = None) -> dict | None:
+        merges = self._read(f"{self.root}/merges", MERGE_SCHEMA)
+        if merges is None:
+            return None
+        if upto is not None:
+            merges = merges.where(F.col("version") <= upto)
+        row = merges.orderBy(F.col("version").desc(), "folder").limit(1).collect()
+        return row[0].asDict() if row else None
+
+    def compact(self, keys: tuple[str, ...]) -> int | None:
+        """Merge all committed deltas into one table, so that loading need not read each of them.
+
+        The table counts from the moment its single row in ``merges`` is written. Until
+        then, and if the job stops halfway, readers use the deltas, which stay in place:
+        older versions can still be loaded. Returns the version that the table stands
+        for, or None for an empty store; does nothing if that version is merged already.
+        """
+        latest = self.latest()
+        if latest is None:
+            return None
+        if not self.manifests().where(F.col("kind") != "delta").isEmpty():
+            raise ValueError(f"{self.root} holds whole states, which don't add up")
+        version, merge = latest["version"], self._newest_merge()
+        if merge is None or merge["version"] < version:
+            folder = uuid.uuid4().hex[:12]
+            self.history(keys, version).write.parquet(f"{self.root}/merged/{folder}")
+            done = self.spark.createDataFrame([(version, folder)], MERGE_SCHEMA)
+            done.coalesce(1).write.mode("append").parquet(f"{self.root}/merges")
+        return version
 
-    def committed_rows(self, upto: int | None = None) -> DataFrame:
-        """Rows of every committed version up to ``upto``, with ``version``.
+    def committed_rows(self, upto: int | None = None, after: int | None = None) -> DataFrame:
+        """Rows of every committed version up to ``upto`` and later than ``after``, with ``version``.
 
         Only versions with a manifest count. The manifest table has one row
         per version; it is joined by shuffle, or broadcast by adaptive
@@ -181,6 +239,8 @@ class VersionedStore:
             data = data.unionByName(p, allowMissingColumns=True)
         if upto is not None:
             data = data.where(F.col("version") <= upto)
+        if after is not None:
+            data = data.where(F.col("version") > after)
         committed = self.manifests().select("version")
         return data.join(committed, "version", "left_semi")
 

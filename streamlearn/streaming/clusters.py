@@ -114,7 +114,7 @@ def train_clusters_stream(
             _part("count", members, cluster="cluster", n="n"),
             _part("vote", votes, cluster="cluster", label="label", n="n"),
         ]
-        store.commit_next(reduce(DataFrame.unionByName, added), kind="delta", source=key, rows=docs.count())
+        store.commit_next(reduce(DataFrame.unionByName, added), STATE_KEYS, kind="delta", source=key, rows=docs.count())
 
     run_micro_batches(each_envelope_once(stream), process, f"{root}/_checkpoint", processing_time)
     return store
