@@ -183,7 +183,8 @@ def stored_model(spark: SparkSession, data_dir: str, model: str) -> tuple[DataFr
     return rows.where(F.col("feature").isNotNull()).select("feature", "weight"), float(bias or 0.0)
 
 
-def _predict_stored(spark: SparkSession, data_dir: str, model: str, feats: DataFrame | None = None) -> DataFrame:
+def score_with_stored_model(spark: SparkSession, data_dir: str, model: str, feats: DataFrame | None = None) -> DataFrame:
+    """Score and prediction of every labelled message; ``feats`` may hold features made before."""
     weights, b = stored_model(spark, data_dir, model)
     docs, feats = _field_data(spark, data_dir, MODEL_FIELDS[model], feats)
     scored = linear.scores(weights, b, feats, docs.select("msg_id", "split", "label"), "msg_id")
@@ -192,12 +193,12 @@ def _predict_stored(spark: SparkSession, data_dir: str, model: str, feats: DataF
 
 def perceptron_predict_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled message scored by the newest committed stored perceptron."""
-    return _predict_stored(spark, data_dir, "perceptron")
+    return score_with_stored_model(spark, data_dir, "perceptron")
 
 
 def sgd_predict_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled message scored by the newest committed stored SGD model."""
-    return _predict_stored(spark, data_dir, "sgd")
+    return score_with_stored_model(spark, data_dir, "sgd")
 
 
 def _test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +212,7 @@ def _test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     gaussian = nb.predict(model, body.where(F.col("split") == "test"), test, "msg_id", list(CLASSES), sizes=nb.class_sizes(train))
     parts = [gaussian.select(F.lit("gaussian").alias("model"), "msg_id", "label", "prediction")]
     for name in ("perceptron", "sgd"):
-        pred = _predict_stored(spark, data_dir, name, feats.where(F.col("split") == "test")).where(F.col("split") == "test")
+        pred = score_with_stored_model(spark, data_dir, name, feats.where(F.col("split") == "test")).where(F.col("split") == "test")
         parts.append(pred.select(F.lit(name).alias("model"), "msg_id", "label", "prediction"))
     out = parts[0]
     for p in parts[1:]:

@@ -93,12 +93,13 @@ def record_id() -> Column:
 def stream_records(parsed: DataFrame) -> DataFrame:
     """All records of parsed envelopes (see ``with_parsed``) with guarded text.
 
-    Columns: rid, env_id, pos, subject, body, label (spam, ham or null).
+    Columns: rid, env_id, pos, record_id, subject, body, label (spam, ham or null).
     """
     return env.unpack(parsed, keep=("env_id",)).select(
         record_id().alias(RECORD_ID),
         "env_id",
         "pos",
+        "record_id",
         guard_missing_text("subject").alias("subject"),
         guard_missing_text("body").alias("body"),
         normalise_label("label").alias("label"),
