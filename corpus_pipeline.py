@@ -1,12 +1,13 @@
 """From raw documents to tokens: the corpus operators one after the other.
 
-Each stage reads what the stage before it kept, from Parquet. Documents that
-share an id stay or go together; a null id is an id like others.
+Each stage reads what the stage before it kept, from Parquet. A null id is an id
+like others. Exact deduplication keeps one row of each text, also of rows that were
+loaded twice; in all other stages documents that share an id stay or go together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlearn.llm import bpe, language
@@ -33,8 +34,14 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    return _only(docs, exact_duplicates(docs).where("kept"))
+    """Keep one row of each text; a null text is an empty one."""
+    def row(text_sha256: Column) -> Column:
+        return F.concat_ws(":", text_sha256, F.col("doc_id").cast("string")).alias("row")
+
+    kept = exact_duplicates(docs).where("kept").select(row(F.col("text_sha256")))
+    rows = docs.select("*", row(F.sha2(F.coalesce("text", F.lit("")), 256)))
+    # Rows that repeat both id and text are left, and are next to each other after the join.
+    return rows.join(kept, "row", "left_semi").dropDuplicates(["row"]).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
