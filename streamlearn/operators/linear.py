@@ -82,6 +82,15 @@ def predict_sign(scored: DataFrame, positive: str = "spam", negative: str = "ham
     )
 
 
+def rows_with_features(docs: DataFrame, features: DataFrame, id_col: str, how: str = "inner") -> DataFrame:
+    """``docs`` joined to their feature rows by shuffle.
+
+    Feature tables pack so well on disk that Spark takes them for small ones and would
+    collect all their rows on the driver to broadcast them.
+    """
+    return docs.join(features.hint("merge"), id_col, how)
+
+
 def minibatch_train(
     features: DataFrame,
     docs: DataFrame,
@@ -112,7 +121,7 @@ def minibatch_train(
         scored = scores(weights, b, feats, docs.select(id_col, "y"), id_col)
         active = scored.where(F.col("y") * F.col("score") <= threshold).select(id_col, "y")
         grad = (
-            feats.join(active, id_col)
+            rows_with_features(active, feats, id_col)
             .groupBy("feature")
             .agg((F.sum(F.col("y") * F.col("value")) / F.lit(float(n))).alias("g"))
         )

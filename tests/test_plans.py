@@ -47,6 +47,19 @@ def test_naive_bayes_scoring_broadcasts_the_model(spark, sf001):
     assert "BroadcastHashJoin" in plan
 
 
+def test_training_never_broadcasts_the_feature_table(spark, tmp_path):
+    from streamlearn.operators.linear import rows_with_features
+    from streamlearn.session import materialize
+
+    feats = spark.range(3000).selectExpr("id % 100 as id", "id as feature", "1.0 as value")
+    docs = spark.range(100).selectExpr("id", "1 as y")
+    stored = materialize(feats, str(tmp_path / "features"))
+    for how in ("inner", "left"):
+        rows = rows_with_features(docs, stored, "id", how)
+        assert "Broadcast" not in formatted_plan(rows)
+        assert rows.count() == 3000
+
+
 def test_numbering_of_a_dominant_group_is_dense_and_ordered(spark):
     from streamlearn.operators.ordinal import ordinal_within
 
