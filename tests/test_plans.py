@@ -47,6 +47,15 @@ def test_naive_bayes_scoring_broadcasts_the_model(spark, sf001):
     assert "BroadcastHashJoin" in plan
 
 
+def test_longer_texts_spread_over_more_tasks(spark, monkeypatch):
+    from streamlearn.operators import features
+
+    monkeypatch.setattr(features, "CHARACTERS_PER_TASK", 1000)
+    docs = spark.range(100).selectExpr("id", "repeat('word ', 200) as text")
+    assert by_document(docs, "id").rdd.getNumPartitions() == 100
+    assert by_document(docs.limit(0), "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_training_never_broadcasts_the_feature_table(spark, tmp_path):
     from streamlearn.operators.linear import rows_with_features
     from streamlearn.session import materialize
