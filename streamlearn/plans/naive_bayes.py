@@ -10,7 +10,7 @@ from streamlearn.operators import naive_bayes as nb
 from streamlearn.operators.batching import assign_batch_numbers
 from streamlearn.operators.metrics import evaluation_report
 from streamlearn.operators.model_store import VersionedStore
-from streamlearn.plans.inputs import message_features
+from streamlearn.plans.inputs import labelled_messages, message_features
 from streamlearn.session import materialize, new_work_path
 
 BATCH_SIZE = 100
@@ -23,9 +23,9 @@ def _body_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 def naive_bayes_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moments per class and hashed body feature over all training messages."""
-    messages, feats = message_features(spark, data_dir, fields=("body",), reuse=False)
-    train = messages.where(F.col("split") == "train")
-    return nb.fit(feats.where(F.col("split") == "train"), train)
+    train = labelled_messages(spark, data_dir).where(F.col("split") == "train")
+    _, feats = message_features(spark, data_dir, fields=("body",), reuse=False, messages=train)
+    return nb.fit(feats, train)
 
 
 def _predict(spark: SparkSession, messages: DataFrame, feats: DataFrame) -> DataFrame:

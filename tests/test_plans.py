@@ -80,3 +80,27 @@ def test_numbering_of_a_dominant_group_is_dense_and_ordered(spark):
     assert [k for _, k in big] == list(range(1, 5001))
     assert [o for o, _ in big] == [i * 3 for i in range(5000)]
     assert sorted(r.ordinal for r in out if r.g == "small") == list(range(1, 8))
+
+
+def test_naive_bayes_reads_training_messages_alone(spark, sf001):
+    from streamlearn.plans.naive_bayes import naive_bayes_fit
+
+    filters = [line for line in formatted_plan(naive_bayes_fit(spark, sf001)).splitlines() if line.startswith("PushedFilters")]
+    # Test messages must not be tokenized only to be dropped.
+    assert len(filters) == 2 and all("EqualTo(split,train)" in line for line in filters), filters
+
+
+def test_each_token_is_hashed_once():
+    from streamlearn.functions.hashing import md5_signed_hash
+
+    assert str(md5_signed_hash(F.col("token"))).count("md5") == 1
+
+
+def test_unpunctuated_tokens_equal_both_steps(spark):
+    from streamlearn.functions.text import strip_punctuation, unpunctuated_tokens, whitespace_tokens
+
+    texts = ["", "!?", "a.b  c", "it's so über-gut", "\x1cx\x85y z_€5“q”", "\U0001f600!\U0001f600", None]
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    rows = docs.select(unpunctuated_tokens("text").alias("one"), whitespace_tokens(strip_punctuation("text")).alias("two")).collect()
+    assert [row.one for row in rows] == [row.two for row in rows]
+    assert rows[2].one == ["a", "b", "c"]
