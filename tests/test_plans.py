@@ -104,3 +104,31 @@ def test_unpunctuated_tokens_equal_both_steps(spark):
     rows = docs.select(unpunctuated_tokens("text").alias("one"), whitespace_tokens(strip_punctuation("text")).alias("two")).collect()
     assert [row.one for row in rows] == [row.two for row in rows]
     assert rows[2].one == ["a", "b", "c"]
+
+
+def test_writing_a_table_is_one_job(spark, tmp_path):
+    from streamlearn.session import materialize
+
+    context = spark.sparkContext
+    context.setJobGroup("one-table", "")
+    try:
+        stored = materialize(spark.range(5), str(tmp_path / "table"))
+        assert len(context.statusTracker().getJobIdsForGroup("one-table")) == 1
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert stored.count() == 5
+
+
+def test_independent_steps_overlap(spark):
+    from threading import Barrier
+
+    from streamlearn.session import run_together
+
+    # Each step waits for the other, so one after the other would fail.
+    met = Barrier(2, timeout=60)
+
+    def step(n: int) -> int:
+        met.wait()
+        return spark.range(n).count()
+
+    assert run_together(spark, lambda: step(3), lambda: step(4)) == [3, 4]
