@@ -94,10 +94,12 @@ def train_clusters_stream(
         state = reduce(DataFrame.unionByName, [cluster_state(store), *added]).groupBy(*STATE_KEYS).agg(
             F.sum("value").alias("value"), F.sum("n").alias("n")
         )
+        # Summing all versions is the costly part, and the steps below read the sum several times.
+        state = materialize(state, f"{path}/state")
         vectors = tfidf(counts, running_idf(state), RECORD_ID).select(RECORD_ID, "term", "weight")
         vectors = materialize(vectors, f"{path}/vectors")
         if started:
-            centres, sizes = cluster_centres(cluster_state(store))
+            centres, sizes = cluster_centres(state)
             clusters = sorted(row.cluster for row in sizes.collect())
         else:
             first = km.kmeans_plus_plus(vectors, vectors.select(RECORD_ID).distinct(), RECORD_ID, k, seed)
