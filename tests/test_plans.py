@@ -69,6 +69,29 @@ def test_training_never_broadcasts_the_feature_table(spark, tmp_path):
         assert rows.count() == 3000
 
 
+def test_clustering_steps_leave_the_vectors_in_place(spark, tmp_path, monkeypatch):
+    from streamlearn.operators import kmeans
+
+    plans, move = [], kmeans.move_centres
+
+    def watched(vectors, ids, centres, counts, id_col, path):
+        near = ids.withColumn("cluster", F.lit(0)).hint("merge")
+        plans.append(formatted_plan(vectors.join(near, id_col).groupBy(id_col).count()))
+        return move(vectors, ids, centres, counts, id_col, path)
+
+    monkeypatch.setattr(kmeans, "move_centres", watched)
+    vectors = spark.range(300).selectExpr("id % 100 as id", "cast(id % 7 as string) as term", "1.0D as weight")
+    start = spark.createDataFrame([(0, "1", 1.0), (1, "2", 1.0)], "cluster int, term string, value double")
+    tables = len(spark.catalog.listTables())
+    _, counts = kmeans.full_data_fit(vectors, spark.range(50), start, "id", steps=2)
+    # Only the table of one row per document is shuffled.
+    assert len(plans) == 2
+    for plan in plans:
+        assert len([line for line in plan.splitlines() if line.startswith("(") and "Exchange" in line]) == 1, plan
+    assert sum(row.n for row in counts.collect()) == 100
+    assert len(spark.catalog.listTables()) == tables
+
+
 def test_numbering_of_a_dominant_group_is_dense_and_ordered(spark):
     from streamlearn.operators.ordinal import ordinal_within
 
